@@ -689,3 +689,261 @@ def late_aircraft_delay_chains_of(records: DataFrame) -> DataFrame:
 def late_aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft and day, how arrival delay carries into the next legs' late-aircraft delay."""
     return late_aircraft_delay_chains_of(_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the raw tables
+# registered as views under their names. Tests compare the jobs with them.
+
+_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS {t}) END"
+
+
+def _int_sql(c: str, t: str = "INTEGER") -> str:
+    return _INT.format(c=c, t=t)
+
+
+_RECORDS = "records AS (SELECT * FROM flights WHERE year IS DISTINCT FROM 'Year')"
+_LINE_SQL = "concat_ws(',', " + ", ".join(f"coalesce({c}, 'NA')" for c in FLIGHT_FIELDS) + ")"
+_POSITIVE = "coalesce(regexp_full_match({c}, '\\+?0*[1-9][0-9]*'), false)"
+_PAD2 = "CASE WHEN length({c}) >= 2 THEN {c} ELSE lpad({c}, 2, '0') END"
+
+MONTHLY_PUNCTUALITY_SQL = f"""
+WITH {_RECORDS},
+c AS (
+  SELECT {_PAD2.format(c='month')} AS month, count(*) AS n,
+         count(*) FILTER (WHERE {_POSITIVE.format(c='arr_delay')}) AS arr_late,
+         count(*) FILTER (WHERE {_POSITIVE.format(c='dep_delay')}) AS dep_late,
+         count(*) FILTER (WHERE cancelled = '1') AS cancelled,
+         count(*) FILTER (WHERE diverted = '1') AS diverted
+  FROM records GROUP BY 1)
+SELECT month, CAST(n AS BIGINT) AS flights,
+       1 - arr_late / n AS arr_on_time, arr_late / n AS arr_late,
+       1 - dep_late / n AS dep_on_time, dep_late / n AS dep_late,
+       cancelled / n AS cancelled, diverted / n AS diverted
+FROM c
+"""
+
+FILL_MISSING_DELAYS_SQL = f"""
+WITH {_RECORDS}
+SELECT {_LINE_SQL} AS line,
+       coalesce({_int_sql('dep_delay')}, 0) AS dep_delay,
+       coalesce({_int_sql('arr_delay')}, 0) AS arr_delay
+FROM records
+"""
+
+CARRIER_MONTHLY_PUNCTUALITY_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT unique_carrier, {_int_sql('year')} AS y, {_int_sql('month')} AS m,
+             {_int_sql('arr_delay', 'BIGINT')} AS arr, cancelled, diverted FROM records)
+SELECT unique_carrier, y AS year, m AS month, count(*) AS flights,
+       count(*) FILTER (WHERE cancelled = '1') AS cancelled,
+       count(*) FILTER (WHERE diverted = '1') AS diverted,
+       count(*) FILTER (WHERE arr > 0) AS arr_late, avg(arr) AS mean_arr_delay
+FROM r WHERE y IS NOT NULL AND m BETWEEN 1 AND 12
+GROUP BY 1, 2, 3
+"""
+
+CARRIER_YEARLY_RANKING_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT {_int_sql('year')} AS y, unique_carrier, {_int_sql('arr_delay', 'BIGINT')} AS arr FROM records),
+p AS (SELECT y AS year, unique_carrier, count(*) AS flights,
+             count(*) FILTER (WHERE arr <= 0) / count(*) AS on_time_share
+      FROM r WHERE y IS NOT NULL AND arr IS NOT NULL GROUP BY 1, 2)
+SELECT year, unique_carrier, flights, on_time_share,
+       CAST(rank() OVER (PARTITION BY year ORDER BY on_time_share DESC) AS INTEGER) AS rank
+FROM p
+"""
+
+ROUTE_DELAY_STATS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT origin, dest, cancelled, {_int_sql('dep_delay', 'BIGINT')} AS dep,
+             {_int_sql('arr_delay', 'BIGINT')} AS arr FROM records)
+SELECT origin, dest, count(*) AS flights, count(*) FILTER (WHERE cancelled = '1') AS cancelled,
+       avg(dep) AS mean_dep_delay, avg(arr) AS mean_arr_delay, CAST(max(arr) AS INTEGER) AS max_arr_delay,
+       CASE WHEN count(arr) > 0 THEN count(*) FILTER (WHERE arr >= 15) / count(arr) END AS late_share
+FROM r GROUP BY 1, 2
+"""
+
+ORIGIN_DELAY_STATS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT origin, cancelled IS DISTINCT FROM '1' AS flown,
+             {_int_sql('dep_delay', 'BIGINT')} AS dep, {_int_sql('taxi_out', 'BIGINT')} AS taxi FROM records)
+SELECT origin, count(*) FILTER (WHERE flown) AS departures,
+       avg(dep) FILTER (WHERE flown) AS mean_dep_delay,
+       CASE WHEN count(dep) FILTER (WHERE flown) > 0
+            THEN count(*) FILTER (WHERE flown AND dep >= 15) / count(dep) FILTER (WHERE flown) END AS delayed_share,
+       avg(taxi) FILTER (WHERE flown) AS mean_taxi_out
+FROM r GROUP BY 1
+"""
+
+BUSIEST_ROUTES_SQL = f"""
+WITH {_RECORDS},
+c AS (SELECT origin, dest, count(*) AS flights FROM records GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin ASC NULLS LAST, dest ASC NULLS LAST) AS INTEGER) AS rank,
+       origin, dest, flights
+FROM c ORDER BY flights DESC, origin ASC NULLS LAST, dest ASC NULLS LAST LIMIT 50
+"""
+
+DELAY_CAUSE_TOTALS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT unique_carrier, {_int_sql('year')} AS y,
+             {_int_sql('carrier_delay', 'BIGINT')} AS c1, {_int_sql('weather_delay', 'BIGINT')} AS c2,
+             {_int_sql('nas_delay', 'BIGINT')} AS c3, {_int_sql('security_delay', 'BIGINT')} AS c4,
+             {_int_sql('late_aircraft_delay', 'BIGINT')} AS c5 FROM records)
+SELECT unique_carrier, y AS year, count(*) AS delayed,
+       CAST(sum(c1) AS BIGINT) AS carrier_min, CAST(sum(c2) AS BIGINT) AS weather_min,
+       CAST(sum(c3) AS BIGINT) AS nas_min, CAST(sum(c4) AS BIGINT) AS security_min,
+       CAST(sum(c5) AS BIGINT) AS late_aircraft_min
+FROM r WHERE y IS NOT NULL AND c1 IS NOT NULL AND c2 IS NOT NULL AND c3 IS NOT NULL
+         AND c4 IS NOT NULL AND c5 IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CANCELLATION_REASONS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT unique_carrier, {_int_sql('year')} AS y,
+             CASE WHEN trim(cancellation_code) IN ('', 'NA') THEN NULL ELSE trim(cancellation_code) END AS code
+      FROM records WHERE cancelled = '1'),
+c AS (SELECT unique_carrier, y AS year, code, count(*) AS cancelled FROM r WHERE y IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, cancelled / sum(cancelled) OVER (PARTITION BY unique_carrier, year) AS share FROM c
+"""
+
+DEPARTURE_DELAY_BY_HOUR_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT {_int_sql('crs_dep_time')} AS crs, {_int_sql('dep_delay', 'BIGINT')} AS dep FROM records)
+SELECT CAST((crs // 100) % 24 AS INTEGER) AS hour,
+       CASE WHEN dep < 0 THEN 'early' WHEN dep < 15 THEN '0-14' WHEN dep < 60 THEN '15-59'
+            WHEN dep < 180 THEN '60-179' ELSE '180+' END AS bucket,
+       count(*) AS flights
+FROM r WHERE crs BETWEEN 0 AND 2400 AND dep IS NOT NULL GROUP BY 1, 2
+"""
+
+_SUMMARY_SQL = f"""
+summary AS (
+  SELECT concat_ws('/', coalesce(year, 'NA'), {_PAD2.format(c="coalesce(month, 'NA')")},
+                   {_PAD2.format(c="coalesce(day_of_month, 'NA')")}) AS flight_date,
+         coalesce(day_of_week, 'NA') AS day_of_week,
+         CASE WHEN length(coalesce(dep_time, 'NA')) >= 4 THEN coalesce(dep_time, 'NA')
+              ELSE lpad(coalesce(dep_time, 'NA'), 4, '0') END AS dep_time,
+         CASE WHEN length(coalesce(arr_time, 'NA')) >= 4 THEN coalesce(arr_time, 'NA')
+              ELSE lpad(coalesce(arr_time, 'NA'), 4, '0') END AS arr_time,
+         coalesce(origin, 'NA') AS origin, coalesce(dest, 'NA') AS dest, coalesce(distance, 'NA') AS distance,
+         coalesce(actual_elapsed_time, 'NA') AS actual_elapsed_time,
+         coalesce(crs_elapsed_time, 'NA') AS crs_elapsed_time,
+         coalesce(dep_delay, 'NA') AS dep_delay, coalesce(arr_delay, 'NA') AS arr_delay,
+         coalesce({_int_sql('crs_elapsed_time', 'BIGINT')}, 0) AS crs_v,
+         coalesce({_int_sql('dep_delay', 'BIGINT')}, 0) AS dep_v,
+         coalesce({_int_sql('arr_delay', 'BIGINT')}, 0) AS arr_v
+  FROM records)
+"""
+_SUMMARY_COLS = ", ".join(SUMMARY_FIELDS)
+
+FLIGHT_SUMMARY_EXPORT_SQL = f"""
+WITH {_RECORDS}, {_SUMMARY_SQL}
+SELECT {_SUMMARY_COLS}, concat_ws(',', {_SUMMARY_COLS}) AS line FROM summary
+"""
+
+
+def _delayed_sql(dep_role: str, arr_role: str) -> str:
+    return f"""
+WITH {_RECORDS}, {_SUMMARY_SQL},
+tagged AS (
+  SELECT *, CASE WHEN {dep_role} >= 1 AND {arr_role} >= 1 THEN 'B' WHEN {dep_role} >= 1 THEN 'O' ELSE 'D' END AS delay_tag
+  FROM summary WHERE {dep_role} >= 1 OR {arr_role} >= 1)
+SELECT {_SUMMARY_COLS}, delay_tag, concat_ws(',', {_SUMMARY_COLS}, delay_tag) AS line FROM tagged
+"""
+
+
+DELAYED_FLIGHTS_EXPORT_SQL = _delayed_sql("dep_v", "arr_v")
+DELAYED_FLIGHTS_AS_WRITTEN_SQL = _delayed_sql("crs_v", "dep_v")
+
+SPLIT_FLIGHTS_BY_MONTH_SQL = f"""
+WITH {_RECORDS}
+SELECT {_int_sql('month')} AS month, {_LINE_SQL} AS line
+FROM records WHERE {_int_sql('month')} BETWEEN 1 AND 12
+"""
+
+MONTH_WEEKDAY_SORTED_DELAYS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT {_int_sql('year')} AS year, {_int_sql('month')} AS month, {_int_sql('day_of_month')} AS day_of_month,
+             {_int_sql('day_of_week')} AS day_of_week, {_int_sql('arr_delay')} AS arr_delay,
+             {_int_sql('dep_delay')} AS dep_delay, origin, dest, unique_carrier FROM records)
+SELECT *, CAST(least(((month - 1) * 7 + day_of_week - 1) // 84, 0) AS INTEGER) AS bucket
+FROM r
+WHERE year IS NOT NULL AND day_of_month IS NOT NULL AND arr_delay IS NOT NULL AND dep_delay IS NOT NULL
+  AND month BETWEEN 1 AND 12 AND day_of_week BETWEEN 1 AND 7
+"""
+
+
+def _top_delays_sql(score: str) -> str:
+    return f"""
+WITH {_RECORDS},
+r AS (SELECT {_int_sql('month')} AS month,
+             CASE WHEN tail_num IS NULL OR tail_num IN ('NA', '') THEN NULL ELSE tail_num END AS tail_num,
+             CAST({score} AS INTEGER) AS score, {_LINE_SQL} AS line
+      FROM records WHERE {_int_sql('month')} IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY month, tail_num ORDER BY score DESC, line ASC) AS rk FROM r)
+SELECT month, tail_num, CAST(rk AS INTEGER) AS rank, score, line FROM k WHERE rk <= 10
+"""
+
+
+TOP_DELAYS_PER_AIRCRAFT_SQL = _top_delays_sql(
+    f"coalesce({_int_sql('arr_delay', 'BIGINT')}, 0) + coalesce({_int_sql('dep_delay', 'BIGINT')}, 0)"
+)
+TOP_DELAYS_PER_AIRCRAFT_AS_WRITTEN_SQL = _top_delays_sql(f"coalesce({_int_sql('arr_delay', 'BIGINT')}, 0)")
+
+_FIELD_LIST = ", ".join(FLIGHT_FIELDS)
+
+FLIGHT_DELIVERY_DEDUP_SQL = f"""
+WITH {_RECORDS},
+g AS (SELECT {_FIELD_LIST}, count(*) AS deliveries, min(source_file) AS first_file
+      FROM records GROUP BY ALL)
+SELECT *, coalesce(
+    TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 1) AS INTEGER) > {_int_sql('year')}
+    OR (TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 1) AS INTEGER) = {_int_sql('year')}
+        AND TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 2) AS INTEGER) > {_int_sql('month')}),
+    false) AS late
+FROM g
+"""
+
+ARRIVAL_DELAY_FIT_PER_CARRIER_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT unique_carrier, CAST({_int_sql('dep_delay', 'BIGINT')} AS DOUBLE) AS x,
+             CAST({_int_sql('arr_delay', 'BIGINT')} AS DOUBLE) AS y FROM records),
+a AS (SELECT unique_carrier, count(*) AS n, var_pop(x) AS vx, regr_slope(y, x) AS s,
+             regr_intercept(y, x) AS i, regr_r2(y, x) AS r2
+      FROM r WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1)
+SELECT unique_carrier, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN s END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN i END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 THEN r2 END AS r2
+FROM a
+"""
+
+AIRCRAFT_TURNAROUNDS_SQL = f"""
+WITH {_RECORDS},
+d AS (SELECT DISTINCT {_FIELD_LIST} FROM records),
+l AS (
+  SELECT trim(tail_num) AS tail_num,
+         TRY_CAST(format('{{:04d}}-{{:02d}}-{{:02d}}', {_int_sql('year')}, {_int_sql('month')}, {_int_sql('day_of_month')}) AS DATE) AS flight_date,
+         CASE WHEN regexp_full_match(dep_time, '[0-9]+') THEN TRY_CAST(dep_time AS INTEGER) END AS dep,
+         CASE WHEN regexp_full_match(arr_time, '[0-9]+') THEN TRY_CAST(arr_time AS INTEGER) END AS arr,
+         origin, dest, {_LINE_SQL} AS line, cancelled, diverted
+  FROM d),
+legs AS (
+  SELECT * FROM l
+  WHERE tail_num IS NOT NULL AND tail_num NOT IN ('', 'NA', '0', '000000', 'UNKNOW')
+    AND flight_date IS NOT NULL AND year(flight_date) >= 1
+    AND dep BETWEEN 0 AND 2400 AND dep % 100 < 60 AND arr BETWEEN 0 AND 2400 AND arr % 100 < 60
+    AND cancelled IS DISTINCT FROM '1' AND diverted IS DISTINCT FROM '1'),
+o AS (
+  SELECT *, row_number() OVER w AS leg_no, lead(origin) OVER w AS next_origin,
+         lead(flight_date) OVER w AS next_date, lead(dep) OVER w AS next_dep
+  FROM legs WINDOW w AS (PARTITION BY tail_num ORDER BY flight_date, dep, line))
+SELECT tail_num, CAST(leg_no AS INTEGER) AS leg_no, flight_date, origin, dest, next_origin,
+       CAST(CASE WHEN next_date IS NOT NULL THEN
+         (next_date - flight_date) * 1440 + (next_dep // 100) * 60 + next_dep % 100
+         - ((arr // 100) * 60 + arr % 100 + CASE WHEN arr < dep THEN 1440 ELSE 0 END) END AS INTEGER) AS ground_minutes,
+       CASE WHEN next_date IS NOT NULL THEN next_origin IS NOT DISTINCT FROM dest END AS connected
+FROM o
+"""
