@@ -177,3 +177,114 @@ def hire_cohorts(employees: DataFrame) -> DataFrame:
 def hire_year_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hiring year: employees hired, how many are paid, and their average salary."""
     return hire_cohorts(_employees(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EMP_SQL = "e AS (SELECT DISTINCT * FROM employees)"
+_HIRE_SQL = """
+CASE WHEN regexp_full_match(hiredate, '[0-9]+-[0-9]+-[0-9]+')
+      AND TRY_CAST(split_part(hiredate, '-', 1) AS INTEGER) BETWEEN 1 AND 9999
+     THEN TRY_CAST(format('{:04d}-{:02d}-{:02d}', TRY_CAST(split_part(hiredate, '-', 1) AS INTEGER),
+                          TRY_CAST(split_part(hiredate, '-', 2) AS INTEGER),
+                          TRY_CAST(split_part(hiredate, '-', 3) AS INTEGER)) AS DATE) END
+"""
+
+TOP_EARNER_PER_DEPT_SQL = f"""
+WITH {_EMP_SQL},
+k AS (SELECT *, row_number() OVER (PARTITION BY deptno ORDER BY sal DESC, empno) AS rk
+      FROM e WHERE sal IS NOT NULL AND deptno IS NOT NULL)
+SELECT k.deptno, d.dname, k.empno, k.ename, k.sal FROM k JOIN departments d ON k.deptno = d.deptno WHERE rk = 1
+"""
+
+TOP_N_EARNERS_PER_DEPT_SQL = f"""
+WITH {_EMP_SQL},
+k AS (SELECT *, row_number() OVER (PARTITION BY deptno ORDER BY sal DESC, empno) AS rk
+      FROM e WHERE sal IS NOT NULL AND deptno IS NOT NULL)
+SELECT k.deptno, CAST(rk AS INTEGER) AS rank, d.dname, k.empno, k.ename, k.sal
+FROM k LEFT JOIN departments d ON k.deptno = d.deptno WHERE rk <= 3
+"""
+
+DEPT_SALARY_STATS_SQL = f"""
+WITH {_EMP_SQL},
+a AS (SELECT deptno, count(*) AS headcount, count(sal) AS paid, sum(sal) AS total_sal, avg(sal) AS avg_sal,
+             min(sal) AS min_sal, max(sal) AS max_sal, sum(comm) AS total_comm FROM e GROUP BY 1)
+SELECT coalesce(a.deptno, d.deptno) AS deptno, d.dname, coalesce(a.headcount, 0) AS headcount,
+       coalesce(a.paid, 0) AS paid, total_sal, avg_sal, min_sal, max_sal, total_comm
+FROM a FULL OUTER JOIN departments d ON a.deptno = d.deptno
+"""
+
+SALARY_RANK_WITHIN_DEPT_SQL = f"""
+WITH {_EMP_SQL},
+p AS (SELECT * FROM e WHERE sal IS NOT NULL AND deptno IS NOT NULL)
+SELECT empno, deptno, sal, CAST(rank() OVER (PARTITION BY deptno ORDER BY sal DESC) AS INTEGER) AS sal_rank,
+       count(*) OVER (PARTITION BY deptno) AS dept_size,
+       CASE WHEN sum(sal) OVER (PARTITION BY deptno) <> 0 THEN sal / sum(sal) OVER (PARTITION BY deptno) END AS pay_share
+FROM p
+"""
+
+EMPLOYEE_VALIDATION_SQL = f"""
+WITH {_EMP_SQL},
+i AS (
+  SELECT empno, list_filter([
+    CASE WHEN {_HIRE_SQL} IS NULL THEN 'bad_hiredate' END,
+    CASE WHEN deptno IS NULL OR deptno NOT IN (SELECT deptno FROM departments) THEN 'unknown_dept' END,
+    CASE WHEN sal IS NULL THEN 'missing_salary' END,
+    CASE WHEN sal < 0 THEN 'negative_salary' END,
+    CASE WHEN mgr IS NOT NULL AND mgr NOT IN (SELECT empno FROM e) THEN 'dangling_manager' END,
+    CASE WHEN mgr = empno THEN 'self_manager' END,
+    CASE WHEN ename IS NULL OR regexp_full_match(ename, '\\s*') THEN 'missing_name' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM e)
+SELECT empno, issues FROM i WHERE len(issues) > 0
+"""
+
+HIRE_YEAR_COHORTS_SQL = f"""
+WITH {_EMP_SQL},
+h AS (SELECT *, {_HIRE_SQL} AS d FROM e)
+SELECT CAST(year(d) AS INTEGER) AS hire_year, count(*) AS hired, count(sal) AS paid, avg(sal) AS avg_sal
+FROM h WHERE d IS NOT NULL GROUP BY 1
+"""
+
+MANAGEMENT_CHAIN_DEPTH_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT empno, mgr FROM employees),
+walk(start, cur, depth, path, status) AS (
+  SELECT empno, empno, 0, [empno], NULL::VARCHAR FROM e
+  UNION ALL
+  SELECT w.start,
+         CASE WHEN x.mgr IS NULL OR m.empno IS NULL OR list_contains(w.path, x.mgr) THEN w.cur ELSE x.mgr END,
+         CASE WHEN x.mgr IS NULL OR m.empno IS NULL OR list_contains(w.path, x.mgr) THEN w.depth ELSE w.depth + 1 END,
+         list_append(w.path, x.mgr),
+         CASE WHEN x.mgr IS NULL THEN 'root' WHEN m.empno IS NULL THEN 'dangling'
+              WHEN list_contains(w.path, x.mgr) THEN 'cycle' END
+  FROM walk w JOIN e x ON x.empno = w.cur LEFT JOIN e m ON m.empno = x.mgr
+  WHERE w.status IS NULL)
+SELECT start AS empno, status,
+       CAST(CASE WHEN status <> 'cycle' THEN depth END AS INTEGER) AS depth,
+       CASE WHEN status <> 'cycle' THEN cur END AS top_empno
+FROM walk WHERE status IS NOT NULL
+"""
+
+MANAGER_REPORT_COUNTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT empno, mgr FROM employees),
+up(d, a) AS (
+  SELECT x.empno, x.mgr FROM e x JOIN e m ON m.empno = x.mgr
+  UNION
+  SELECT up.d, x.mgr FROM up JOIN e x ON x.empno = up.a JOIN e m ON m.empno = x.mgr),
+direct AS (SELECT mgr AS empno, count(DISTINCT empno) AS direct_reports FROM e
+           WHERE mgr IS NOT NULL AND mgr <> empno AND mgr IN (SELECT empno FROM e) GROUP BY 1),
+total AS (SELECT a AS empno, count(*) AS total_reports FROM up WHERE d <> a GROUP BY 1)
+SELECT direct.empno, direct.direct_reports, coalesce(total.total_reports, 0) AS total_reports
+FROM direct LEFT JOIN total ON direct.empno = total.empno
+"""
+
+REFERENCE_CASES = [
+    (top_earner_per_dept, TOP_EARNER_PER_DEPT_SQL),
+    (top_n_earners_per_dept, TOP_N_EARNERS_PER_DEPT_SQL),
+    (dept_salary_stats, DEPT_SALARY_STATS_SQL),
+    (salary_rank_within_dept, SALARY_RANK_WITHIN_DEPT_SQL),
+    (employee_validation, EMPLOYEE_VALIDATION_SQL),
+    (hire_year_cohorts, HIRE_YEAR_COHORTS_SQL),
+    (management_chain_depth, MANAGEMENT_CHAIN_DEPTH_SQL),
+    (manager_report_counts, MANAGER_REPORT_COUNTS_SQL),
+]

@@ -74,3 +74,59 @@ def reading_summary(classified: DataFrame) -> DataFrame:
 def station_reading_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per defined station: name, number of readings and temperature range, stations without readings included."""
     return reading_summary(_classified(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLASSIFIED_SQL = """
+parts AS (SELECT line, source_file, string_split(line, ',') AS f FROM station_feed),
+classified AS (
+  SELECT CASE len(f) WHEN 2 THEN 'station' WHEN 3 THEN 'reading' ELSE 'rejected' END AS kind,
+         CASE WHEN len(f) IN (2, 3) THEN f[1] END AS station_id,
+         CASE WHEN len(f) = 2 THEN f[2] END AS station_name,
+         CASE WHEN len(f) = 3 THEN f[2] END AS ts,
+         CASE WHEN len(f) = 3 THEN f[3] END AS temperature,
+         line, source_file
+  FROM parts)
+"""
+
+STATION_FEED_SPLIT_SQL = f"""
+WITH {_CLASSIFIED_SQL}
+SELECT kind, station_id, station_name, ts, temperature, line FROM classified
+"""
+
+STATION_READINGS_JOIN_SQL = f"""
+WITH {_CLASSIFIED_SQL}
+SELECT r.station_id, s.station_name, r.ts, r.temperature,
+       concat_ws(',', r.station_id, s.station_name, r.ts, r.temperature) AS line
+FROM classified r JOIN classified s ON r.station_id = s.station_id
+WHERE r.kind = 'reading' AND s.kind = 'station'
+"""
+
+ORPHAN_STATION_READINGS_SQL = f"""
+WITH {_CLASSIFIED_SQL}
+SELECT station_id, ts, temperature, source_file FROM classified r
+WHERE kind = 'reading'
+  AND NOT EXISTS (SELECT 1 FROM classified s WHERE s.kind = 'station' AND s.station_id = r.station_id)
+"""
+
+STATION_READING_SUMMARY_SQL = f"""
+WITH {_CLASSIFIED_SQL},
+s AS (SELECT station_id, min(station_name) AS station_name FROM classified WHERE kind = 'station' GROUP BY 1),
+r AS (SELECT station_id, count(*) AS readings,
+             count(CASE WHEN regexp_full_match(temperature, '[+-]?[0-9]+') THEN TRY_CAST(temperature AS INTEGER) END) AS numeric_readings,
+             min(CASE WHEN regexp_full_match(temperature, '[+-]?[0-9]+') THEN TRY_CAST(temperature AS INTEGER) END) AS min_temp,
+             max(CASE WHEN regexp_full_match(temperature, '[+-]?[0-9]+') THEN TRY_CAST(temperature AS INTEGER) END) AS max_temp,
+             min(ts) AS first_ts, max(ts) AS last_ts
+      FROM classified WHERE kind = 'reading' GROUP BY 1)
+SELECT s.station_id, s.station_name, coalesce(r.readings, 0) AS readings,
+       coalesce(r.numeric_readings, 0) AS numeric_readings, r.min_temp, r.max_temp, r.first_ts, r.last_ts
+FROM s LEFT JOIN r ON s.station_id = r.station_id
+"""
+
+REFERENCE_CASES = [
+    (station_feed_split, STATION_FEED_SPLIT_SQL),
+    (station_readings_join, STATION_READINGS_JOIN_SQL),
+    (orphan_station_readings, ORPHAN_STATION_READINGS_SQL),
+    (station_reading_summary, STATION_READING_SUMMARY_SQL),
+]

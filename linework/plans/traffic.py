@@ -84,3 +84,65 @@ def approx_site_phones(log: DataFrame) -> DataFrame:
 def approx_distinct_phones_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct phones per site, from a mergeable sketch per site."""
     return approx_site_phones(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FIELDS_SQL = r"""
+f AS (SELECT line, source_file, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+      FROM phone_log)
+"""
+_REQUESTS_SQL = _FIELDS_SQL + r""",
+req AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS seq,
+         f[2] AS phone, f[3] AS ip, CASE WHEN len(f) = 7 THEN f[4] END AS site,
+         CASE WHEN regexp_full_match(f[len(f) - 2], '[0-9]+') THEN TRY_CAST(f[len(f) - 2] AS BIGINT) END AS up,
+         CASE WHEN regexp_full_match(f[len(f) - 1], '[0-9]+') THEN TRY_CAST(f[len(f) - 1] AS BIGINT) END AS down,
+         CASE WHEN regexp_full_match(f[len(f)], '[0-9]{3}') THEN CAST(f[len(f)] AS INTEGER) END AS status,
+         source_file, len(f) AS n
+  FROM f),
+fit AS (SELECT * FROM req WHERE n IN (6, 7) AND seq IS NOT NULL AND up IS NOT NULL AND down IS NOT NULL
+        AND status IS NOT NULL)
+"""
+
+_TOTALS_SQL = _FIELDS_SQL + r""",
+v AS (SELECT f[2] AS phone,
+             CASE WHEN regexp_full_match(f[len(f) - 2], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 2] AS BIGINT) END AS up,
+             CASE WHEN regexp_full_match(f[len(f) - 1], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 1] AS BIGINT) END AS down
+      FROM f WHERE len(f) >= 3),
+totals AS (SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+                  CAST(sum(up) + sum(down) AS BIGINT) AS total
+           FROM v WHERE up IS NOT NULL AND down IS NOT NULL GROUP BY 1)
+"""
+
+PHONE_TRAFFIC_TOTALS_SQL = f"WITH {_TOTALS_SQL} SELECT * FROM totals"
+
+TOP_PHONES_BY_TRAFFIC_SQL = f"""
+WITH {_TOTALS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank, phone, up, down, total
+FROM totals ORDER BY total DESC, phone LIMIT 100
+"""
+
+PHONE_LOG_LOAD_SQL = f"WITH {_REQUESTS_SQL} SELECT seq, phone, ip, site, up, down, status, source_file FROM fit"
+
+SITE_TRAFFIC_TOTALS_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT site, count(*) AS requests, count(DISTINCT phone) AS phones, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, count(*) FILTER (WHERE status >= 400) / count(*) AS error_share
+FROM fit WHERE site IS NOT NULL GROUP BY 1
+"""
+
+STATUS_CODE_COUNTS_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT status, count(*) AS requests, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       count(*) / sum(count(*)) OVER () AS share
+FROM fit GROUP BY 1
+"""
+
+REFERENCE_CASES = [
+    (phone_traffic_totals, PHONE_TRAFFIC_TOTALS_SQL),
+    (top_phones_by_traffic, TOP_PHONES_BY_TRAFFIC_SQL),
+    (phone_log_load, PHONE_LOG_LOAD_SQL),
+    (site_traffic_totals, SITE_TRAFFIC_TOTALS_SQL),
+    (status_code_counts, STATUS_CODE_COUNTS_SQL),
+]

@@ -123,3 +123,90 @@ def yearly_record_highs(weather: DataFrame) -> DataFrame:
 def station_yearly_record_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station and year, the observation with the highest valid temperature."""
     return yearly_record_highs(_weather(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OBS_SQL = """
+obs AS (
+  SELECT line, source_file,
+         substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station,
+         CASE WHEN length(line) >= 105 AND regexp_full_match(substr(line, 16, 12), '[0-9]{12}')
+              THEN TRY_CAST(strptime(substr(line, 16, 12), '%Y%m%d%H%M') AS TIMESTAMP) END AS obs_time,
+         CASE WHEN regexp_full_match(substr(line, 88, 5), '[+-]?[0-9]+')
+              THEN TRY_CAST(substr(line, 88, 5) AS INTEGER) END AS t_raw,
+         substr(line, 93, 1) AS quality
+  FROM weather_obs),
+valid AS (SELECT *, CASE WHEN abs(t_raw) <> 9999 THEN t_raw END AS temp FROM obs
+          WHERE obs_time IS NOT NULL AND year(obs_time) >= 1)
+"""
+
+MAX_DAILY_TEMPERATURE_SQL = """
+WITH r AS (
+  SELECT substr(line, 16, 8) AS obs_date,
+         CASE WHEN length(line) >= 93 AND regexp_full_match(substr(line, 88, 6), '[+-][0-9]{5}')
+              THEN CAST(substr(line, 88, 5) AS INTEGER) END AS t
+  FROM weather_obs)
+SELECT obs_date, CAST(max(t) AS INTEGER) AS max_temp_tenths FROM r
+WHERE abs(t) <> 9999 GROUP BY 1
+"""
+
+WEATHER_STATION_INVENTORY_SQL = f"""
+WITH {_OBS_SQL}
+SELECT station, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
+       min(obs_time) AS first_obs, max(obs_time) AS last_obs,
+       count(*) FILTER (WHERE t_raw IS NULL OR abs(t_raw) = 9999) AS missing_temp,
+       count(*) FILTER (WHERE regexp_extract(source_file, '([0-9]{{4}})$', 1) <> ''
+                        AND regexp_extract(source_file, '([0-9]{{4}})$', 1) <> substr(line, 16, 4)) AS late_lines
+FROM valid GROUP BY 1
+"""
+
+STATION_DAILY_TEMPERATURE_STATS_SQL = f"""
+WITH {_OBS_SQL.replace("FROM weather_obs", "FROM (SELECT DISTINCT line, '' AS source_file FROM weather_obs)")}
+SELECT station, CAST(obs_time AS DATE) AS obs_date, count(*) AS readings,
+       min(temp) / 10 AS min_c, max(temp) / 10 AS max_c, avg(temp) / 10 AS mean_c
+FROM valid WHERE temp IS NOT NULL GROUP BY 1, 2
+"""
+
+STATION_MONTHLY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH {_OBS_SQL.replace("FROM weather_obs", "FROM (SELECT DISTINCT line, '' AS source_file FROM weather_obs)")},
+m AS (SELECT station, CAST(year(obs_time) AS INTEGER) AS year, CAST(month(obs_time) AS INTEGER) AS month,
+             count(*) AS readings, avg(temp) / 10 AS mean_c
+      FROM valid WHERE temp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT station, year, month, readings, mean_c,
+       avg(mean_c) OVER (PARTITION BY station, month) AS normal_c,
+       mean_c - avg(mean_c) OVER (PARTITION BY station, month) AS anomaly_c
+FROM m
+"""
+
+STATION_YEARLY_RECORD_HIGH_SQL = f"""
+WITH {_OBS_SQL},
+r AS (SELECT station, CAST(year(obs_time) AS INTEGER) AS year, temp, obs_time, quality,
+             row_number() OVER (PARTITION BY station, year(obs_time) ORDER BY temp DESC, obs_time, quality) AS k
+      FROM valid WHERE temp IS NOT NULL)
+SELECT station, year, CAST(temp AS INTEGER) AS temp_tenths, obs_time, quality FROM r WHERE k = 1
+"""
+
+WEATHER_LOAD_SQL = f"""
+WITH {_OBS_SQL}
+SELECT station, obs_time,
+       CASE WHEN regexp_full_match(substr(line, 29, 6), '[+-]?[0-9]+') THEN TRY_CAST(substr(line, 29, 6) AS INTEGER) END / 1000 AS latitude,
+       CASE WHEN regexp_full_match(substr(line, 35, 7), '[+-]?[0-9]+') THEN TRY_CAST(substr(line, 35, 7) AS INTEGER) END / 1000 AS longitude,
+       CASE WHEN regexp_full_match(substr(line, 47, 5), '[+-]?[0-9]+') THEN TRY_CAST(substr(line, 47, 5) AS INTEGER) END AS elevation_m,
+       temp AS temp_tenths, quality AS temp_quality,
+       CASE WHEN regexp_full_match(substr(line, 94, 5), '[+-]?[0-9]+') AND abs(TRY_CAST(substr(line, 94, 5) AS INTEGER)) <> 9999
+            THEN TRY_CAST(substr(line, 94, 5) AS INTEGER) END AS dew_point_tenths,
+       CASE WHEN regexp_full_match(substr(line, 100, 5), '[+-]?[0-9]+') AND TRY_CAST(substr(line, 100, 5) AS INTEGER) <> 99999
+            THEN TRY_CAST(substr(line, 100, 5) AS INTEGER) END AS pressure_tenths,
+       coalesce(substr(line, 106), '') AS extra, source_file
+FROM valid
+"""
+
+REFERENCE_CASES = [
+    (max_daily_temperature, MAX_DAILY_TEMPERATURE_SQL),
+    (weather_load, WEATHER_LOAD_SQL),
+    (weather_station_inventory, WEATHER_STATION_INVENTORY_SQL),
+    (station_daily_temperature_stats, STATION_DAILY_TEMPERATURE_STATS_SQL),
+    (station_monthly_temperature_anomaly, STATION_MONTHLY_TEMPERATURE_ANOMALY_SQL),
+    (station_yearly_record_high, STATION_YEARLY_RECORD_HIGH_SQL),
+]

@@ -88,3 +88,39 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact token total and an estimate of the number of distinct words."""
     return vocabulary_size(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _tokens_sql(sep: str, keep_empty: bool) -> str:
+    stripped = f"regexp_replace(line, '({sep})+$', '')"
+    tokens = (
+        f"CASE WHEN line = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({stripped}, '{sep}') END"
+    )
+    where = "" if keep_empty else "WHERE word <> ''"
+    return f"t AS (SELECT unnest({tokens}) AS word, file_name FROM text_lines), w AS (SELECT * FROM t {where})"
+
+
+_SPACE_SQL = " "
+_WHITESPACE_SQL = "[ \\t\\n\\r\\v\\f]"
+
+WORD_COUNT_SQL = f"WITH {_tokens_sql(_SPACE_SQL, True)} SELECT word, count(*) AS n FROM w GROUP BY 1"
+WORD_COUNT_SMALL_FILES_SQL = f"WITH {_tokens_sql(_WHITESPACE_SQL, True)} SELECT word, count(*) AS n FROM w GROUP BY 1"
+TOP_WORDS_SQL = f"""
+WITH {_tokens_sql(_WHITESPACE_SQL, False)}, c AS (SELECT word, count(*) AS n FROM w GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM c ORDER BY n DESC, word LIMIT 100
+"""
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+WITH {_tokens_sql(_WHITESPACE_SQL, False)}
+SELECT word, count(*) AS n, count(DISTINCT file_name) AS files FROM w GROUP BY 1
+"""
+
+REFERENCE_CASES = [
+    (word_count, WORD_COUNT_SQL),
+    (word_count_small_files, WORD_COUNT_SMALL_FILES_SQL),
+    (top_words, TOP_WORDS_SQL),
+    (word_document_frequency, WORD_DOCUMENT_FREQUENCY_SQL),
+]

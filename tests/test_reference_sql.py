@@ -31,14 +31,13 @@ CASES = [
     (flights.arrival_delay_fit_per_carrier, flights.ARRIVAL_DELAY_FIT_PER_CARRIER_SQL),
     (flights.aircraft_turnarounds, flights.AIRCRAFT_TURNAROUNDS_SQL),
 ]
-CASES += [c for c in [
-    *getattr(weather, "REFERENCE_CASES", []),
-    *getattr(stations, "REFERENCE_CASES", []),
-    *getattr(traffic, "REFERENCE_CASES", []),
-    *getattr(payroll, "REFERENCE_CASES", []),
-    *getattr(words, "REFERENCE_CASES", []),
-    *getattr(numbers, "REFERENCE_CASES", []),
-]]
+CASES += weather.REFERENCE_CASES + stations.REFERENCE_CASES + traffic.REFERENCE_CASES
+CASES += payroll.REFERENCE_CASES + words.REFERENCE_CASES + numbers.REFERENCE_CASES
+CASES += [
+    (streaming.streaming_phone_traffic_totals, traffic.PHONE_TRAFFIC_TOTALS_SQL),
+    (streaming.streaming_word_count, words.WORD_COUNT_SQL),
+    (streaming.streaming_max_daily_temperature, weather.MAX_DAILY_TEMPERATURE_SQL),
+]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
