@@ -46,20 +46,22 @@ def chain_ends(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
     total = state.count()
     rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
     for _ in range(rounds):
-        if state.filter(F.col("_end").isNull()).limit(1).count() == 0:
+        pending = state.filter(F.col("_end").isNull())
+        if pending.limit(1).count() == 0:
             break
+        # Only unfinished chains jump; finished ones (most of them after a few
+        # rounds, all pointing at a few tops) stay out of the join.
         hop = state.select(
             F.col("_n").alias("_j"), F.col("_jump").alias("_j2"), F.col("_hops").alias("_h2"), F.col("_end").alias("_e2")
         )
-        state = cut_lineage(
-            state.join(hop, F.col("_jump") == F.col("_j"), "left").select(
-                "_n",
-                F.when(F.col("_end").isNull(), F.col("_j2")).otherwise(F.col("_jump")).alias("_jump"),
-                F.when(F.col("_end").isNull(), F.col("_hops") + F.col("_h2")).otherwise(F.col("_hops")).alias("_hops"),
-                "_own_end",
-                F.when(F.col("_end").isNull(), F.col("_e2")).otherwise(F.col("_end")).alias("_end"),
-            )
+        advanced = pending.drop("_end").join(hop, F.col("_jump") == F.col("_j"), "left").select(
+            "_n",
+            F.col("_j2").alias("_jump"),
+            (F.col("_hops") + F.col("_h2")).alias("_hops"),
+            "_own_end",
+            F.col("_e2").alias("_end"),
         )
+        state = cut_lineage(state.filter(F.col("_end").isNotNull()).unionByName(advanced))
     # After enough doublings to exceed every acyclic chain, an unfinished node
     # can only be on or leading into a cycle.
     done = F.col("_end").isNotNull()

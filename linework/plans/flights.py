@@ -612,35 +612,53 @@ def flight_legs(records: DataFrame) -> DataFrame:
 def aircraft_turnarounds_of(records: DataFrame) -> DataFrame:
     """Each aircraft's legs in time order with ground time to the next leg.
 
-    Arrival is on the next day when its time is earlier than departure.
+    Arrival is on the next day when its time is earlier than departure. The
+    plan has two levels so that no task holds all legs of one aircraft:
+
+    * legs are ordered inside (aircraft, day) windows, which gives each leg's
+      place in its day and the next leg of the same day;
+    * one summary row per (aircraft, day) - its leg count and first leg - is
+      ordered per aircraft, which gives the legs flown on earlier days and
+      the first leg of the next flying day. That window holds at most one row
+      per calendar day.
     """
     legs = flight_legs(records)
-    w = Window.partitionBy("tail_num").orderBy("flight_date", "dep_hhmm", "line")
+    day = Window.partitionBy("tail_num", "flight_date").orderBy("dep_hhmm", "line")
+    in_day = legs.select(
+        "tail_num", "flight_date", "origin", "dest", "dep_hhmm", "arr_hhmm",
+        F.row_number().over(day).alias("_pos"),
+        F.lead("origin").over(day).alias("_same_day_origin"),
+        F.lead("dep_hhmm").over(day).alias("_same_day_dep"),
+    )
+    days = legs.groupBy("tail_num", "flight_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct("dep_hhmm", "line", "origin")).alias("_first")
+    )
+    dates = Window.partitionBy("tail_num").orderBy("flight_date")
+    earlier = dates.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "tail_num", "flight_date", "_n",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.lead("flight_date").over(dates).alias("_next_day"),
+        F.lead("_first.origin").over(dates).alias("_next_day_origin"),
+        F.lead("_first.dep_hhmm").over(dates).alias("_next_day_dep"),
+    )
+    joined = in_day.join(days, ["tail_num", "flight_date"])
+    last_of_day = F.col("_pos") == F.col("_n")
+    next_origin = F.when(last_of_day, F.col("_next_day_origin")).otherwise(F.col("_same_day_origin"))
+    next_date = F.when(last_of_day, F.col("_next_day")).otherwise(F.col("flight_date"))
+    next_dep = F.when(last_of_day, F.col("_next_day_dep")).otherwise(F.col("_same_day_dep"))
     arr_min = _minutes(F.col("arr_hhmm")) + F.when(F.col("arr_hhmm") < F.col("dep_hhmm"), 1440).otherwise(0)
-    ground = F.datediff(F.col("_next_date"), F.col("flight_date")) * 1440 + _minutes(F.col("_next_dep")) - arr_min
-    return (
-        legs.select(
-            "tail_num",
-            F.row_number().over(w).cast("int").alias("leg_no"),
-            "flight_date",
-            "origin",
-            "dest",
-            "dep_hhmm",
-            "arr_hhmm",
-            F.lead("origin").over(w).alias("next_origin"),
-            F.lead("flight_date").over(w).alias("_next_date"),
-            F.lead("dep_hhmm").over(w).alias("_next_dep"),
-        )
-        .select(
-            "tail_num",
-            "leg_no",
-            "flight_date",
-            "origin",
-            "dest",
-            "next_origin",
-            F.when(F.col("_next_date").isNotNull(), ground).cast("int").alias("ground_minutes"),
-            F.when(F.col("_next_date").isNotNull(), F.col("next_origin").eqNullSafe(F.col("dest"))).alias("connected"),
-        )
+    ground = F.datediff(next_date, F.col("flight_date")) * 1440 + _minutes(next_dep) - arr_min
+    has_next = next_date.isNotNull()
+    return joined.select(
+        "tail_num",
+        (F.col("_before") + F.col("_pos")).cast("int").alias("leg_no"),
+        "flight_date",
+        "origin",
+        "dest",
+        next_origin.alias("next_origin"),
+        F.when(has_next, ground).cast("int").alias("ground_minutes"),
+        F.when(has_next, next_origin.eqNullSafe(F.col("dest"))).alias("connected"),
     )
 
 
