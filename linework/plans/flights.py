@@ -17,7 +17,6 @@ from linework.functions import (
     integer_or_zero,
     is_flag_set,
     is_positive_text,
-    null_if_blank_or_missing,
     pad_left,
     text_or_missing,
 )
@@ -502,7 +501,8 @@ def typed_flights(records: DataFrame) -> DataFrame:
             t = F.col(c)
             cols.append(F.when(t.isNull() | t.isin("NA", ""), None).otherwise(t).alias(c))
         elif c == "cancellation_code":
-            cols.append(null_if_blank_or_missing(c).alias(c))
+            t = F.col(c)
+            cols.append(F.when(t.isin("", "NA"), None).otherwise(t).alias(c))
         elif c in NUMERIC_FIELDS:
             cols.append(integer_of(c).alias(c))
         else:
@@ -965,3 +965,22 @@ SELECT tail_num, CAST(leg_no AS INTEGER) AS leg_no, flight_date, origin, dest, n
        CASE WHEN next_date IS NOT NULL THEN next_origin IS NOT DISTINCT FROM dest END AS connected
 FROM o
 """
+
+_TYPED_COLS = ",\n       ".join(
+    f"CASE WHEN {c} IN ('1') THEN true WHEN {c} IN ('0') THEN false END AS {c}" if c in ("cancelled", "diverted")
+    else f"CASE WHEN {c} IN ('NA', '') THEN NULL ELSE {c} END AS {c}" if c in ("tail_num", "cancellation_code")
+    else f"{_int_sql(c)} AS {c}" if c in NUMERIC_FIELDS
+    else c
+    for c in FLIGHT_FIELDS
+)
+
+FLIGHT_LOAD_SQL = f"""
+WITH {_RECORDS},
+d AS (SELECT *, CASE WHEN {_int_sql('year')} BETWEEN 1 AND 9999 THEN
+          TRY_CAST(format('{{:04d}}-{{:02d}}-{{:02d}}', {_int_sql('year')}, {_int_sql('month')}, {_int_sql('day_of_month')}) AS DATE)
+        END AS flight_date FROM records)
+SELECT flight_date,
+       {_TYPED_COLS},
+       source_file
+FROM d WHERE flight_date IS NOT NULL
+"""

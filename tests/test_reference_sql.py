@@ -30,6 +30,7 @@ CASES = [
     (flights.flight_delivery_dedup, flights.FLIGHT_DELIVERY_DEDUP_SQL),
     (flights.arrival_delay_fit_per_carrier, flights.ARRIVAL_DELAY_FIT_PER_CARRIER_SQL),
     (flights.aircraft_turnarounds, flights.AIRCRAFT_TURNAROUNDS_SQL),
+    (flights.flight_load, flights.FLIGHT_LOAD_SQL),
 ]
 CASES += weather.REFERENCE_CASES + stations.REFERENCE_CASES + traffic.REFERENCE_CASES
 CASES += payroll.REFERENCE_CASES + words.REFERENCE_CASES + numbers.REFERENCE_CASES
