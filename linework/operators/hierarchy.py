@@ -45,10 +45,16 @@ def chain_ends(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
     )
     total = state.count()
     rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
+    # A pending node whose chain ends has ancestors whose chains are 1, 2, ...
+    # links shorter, so the lengths still pending are contiguous: a round that
+    # finishes no node leaves only chains that run into a cycle.
+    pending_before = None
     for _ in range(rounds):
         pending = state.filter(F.col("_end").isNull())
-        if pending.limit(1).count() == 0:
+        pending_now = pending.count()
+        if pending_now == 0 or pending_now == pending_before:
             break
+        pending_before = pending_now
         # Only unfinished chains jump; finished ones (most of them after a few
         # rounds, all pointing at a few tops) stay out of the join.
         hop = state.select(

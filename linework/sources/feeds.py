@@ -16,7 +16,9 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     Two fields make a station, three a reading, anything else is rejected.
     Both kinds come out of one pass over the input.
     """
-    parts = F.split(F.col("line"), ",", -1)
+    # The split is its own projection so it runs once per line, not once per use.
+    feed = feed.select("line", "source_file", F.split(F.col("line"), ",", -1).alias("_parts"))
+    parts = F.col("_parts")
     n = F.size(parts)
     kind = F.when(n == 2, "station").when(n == 3, "reading").otherwise("rejected")
     return feed.select(
@@ -48,10 +50,11 @@ def traffic_volumes(log: DataFrame) -> DataFrame:
     the line (third and second from last), so an optional middle field does
     not move them. Lines with fewer than 3 fields or non-integer counts drop.
     """
-    fields = trimmed_fields(F.col("line"))
+    # The split is its own projection so it runs once per line, not once per use.
+    fields = F.col("_fields")
     n = F.size(fields)
     ok = n >= 3
-    parsed = log.select(
+    parsed = log.select(trimmed_fields(F.col("line")).alias("_fields")).select(
         F.when(ok, fields.getItem(1)).alias("phone"),
         F.when(ok, integer_of(F.element_at(fields, -3), "bigint")).alias("up"),
         F.when(ok, integer_of(F.element_at(fields, -2), "bigint")).alias("down"),
@@ -60,10 +63,11 @@ def traffic_volumes(log: DataFrame) -> DataFrame:
 
 
 def _request_columns(log: DataFrame) -> DataFrame:
-    fields = trimmed_fields(F.col("line"))
+    fields = F.col("_fields")
     n = F.size(fields)
     seven = n == 7
     status = F.element_at(fields, -1)
+    log = log.select("line", "source_file", trimmed_fields(F.col("line")).alias("_fields"))
     return log.select(
         "line",
         "source_file",
