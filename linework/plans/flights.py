@@ -319,6 +319,24 @@ def arrival_delay_fit_per_carrier(spark: SparkSession, data_dir: str) -> DataFra
     return arrival_delay_fit_of(_flights(spark, data_dir))
 
 
+def route_delay_percentiles_of(records: DataFrame) -> DataFrame:
+    """Per directed route: arrival delays counted, and approximate median and 90th percentile.
+
+    Each percentile is a delay of that route whose rank is within 0.1 % of the
+    target rank; the sketch is merged across tasks, so a hub route costs one
+    sketch per task.
+    """
+    arr = integer_of("arr_delay", "int")
+    q = approx_quantiles(arr, [0.5, 0.9], rank_error=0.001)
+    per = records.filter(arr.isNotNull()).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return per.select("origin", "dest", "n", F.col("_q").getItem(0).alias("p50"), F.col("_q").getItem(1).alias("p90"))
+
+
+def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile arrival delay per directed route."""
+    return route_delay_percentiles_of(_flights(spark, data_dir))
+
+
 # ---------------------------------------------------------------- cleaning and export
 
 

@@ -210,3 +210,30 @@ REFERENCE_CASES = [
     (station_monthly_temperature_anomaly, STATION_MONTHLY_TEMPERATURE_ANOMALY_SQL),
     (station_yearly_record_high, STATION_YEARLY_RECORD_HIGH_SQL),
 ]
+
+
+def quality_breakdown(weather: DataFrame) -> DataFrame:
+    """Per station, observation year and temperature quality code: lines and missing readings.
+
+    Shows which stations report suspect (code 3) or missing (code 9) values, so
+    a feed can be checked before its temperatures are trusted.
+    """
+    obs = with_observation_fields(weather)
+    return obs.groupBy(
+        "station", F.year("obs_time").alias("year"), chars(F.col("line"), 93, 93).alias("quality")
+    ).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("temp_tenths").isNull()).alias("missing_temp"))
+
+
+def weather_quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and missing temperatures per station, year and temperature quality code."""
+    return quality_breakdown(_weather(spark, data_dir))
+
+
+WEATHER_QUALITY_BREAKDOWN_SQL = f"""
+WITH {_OBS_SQL}
+SELECT station, CAST(year(obs_time) AS INTEGER) AS year, quality, count(*) AS lines,
+       count(*) FILTER (WHERE temp IS NULL) AS missing_temp
+FROM valid GROUP BY 1, 2, 3
+"""
+
+REFERENCE_CASES.append((weather_quality_breakdown, WEATHER_QUALITY_BREAKDOWN_SQL))

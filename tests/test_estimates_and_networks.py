@@ -191,3 +191,20 @@ def test_report_text_matches_an_independent_formatter(spark, data_root):
         want = ",".join([_java_double(float(n))] + [_java_double(s * 100)[:5] + "%" for s in shares])
         assert report[c.month] == want
     assert _java_double(13_000_000.0) == "1.3E7" and _java_double(0.0005) == "5.0E-4"
+
+
+def test_route_percentiles_have_ranks_near_the_target(spark, data_root):
+    d = data_root / "sf0.01"
+    got = {(r.origin, r.dest): r for r in flights.route_delay_percentiles(spark, str(d)).collect()}
+    _, rows = duckdb_rows(d, f"""
+        SELECT origin, dest, list(v ORDER BY v) FROM (
+          SELECT origin, dest, {INT.format(c='arr_delay', t='INTEGER')} AS v FROM flights WHERE year IS DISTINCT FROM 'Year')
+        WHERE v IS NOT NULL GROUP BY 1, 2""")
+    assert len(got) == len(rows)
+    for origin, dest, values in rows:
+        n = len(values)
+        r = got[(origin, dest)]
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.001 * n + 1
