@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their state
-    there, so it must be storage that every executor and the driver see.
+    there, so it must be storage that every executor and the driver see. On a
+    cluster the setting is required. In local mode, where driver and executors
+    share one machine, a new temporary folder is used when it is unset.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_SETTING} must name a shared folder for this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_SETTING} must name a shared folder for this job")
+        root = tempfile.mkdtemp(prefix="linework-checkpoints-")
+        spark.conf.set(CHECKPOINT_SETTING, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
