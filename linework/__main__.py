@@ -51,7 +51,7 @@ PROGRAMS = {
 TEXT_CAPABLE = {
     "flight-summary", "delayed-flights", "punctuality-report", "split-by-month", "month-weekday-sort",
     "top-delays", "load-flights", "upsert-deliveries", "daily-max", "load-weather", "station-join",
-    "phone-totals", "load-phone-log", "word-count", "sort-numbers", "secondary-sort",
+    "phone-totals", "load-phone-log", "word-count", "sort-numbers", "secondary-sort", "top-earners",
 }
 
 

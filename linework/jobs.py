@@ -34,6 +34,7 @@ from linework.sources.feeds import (
     unparsable_requests,
 )
 from linework.sources.flights import flight_records, read_flights
+from linework.sources.payroll import DEPARTMENT_SCHEMA, EMPLOYEE_SCHEMA, read_payroll
 from linework.sources.weather import parse_observations, unparsable_observations
 
 
@@ -195,10 +196,15 @@ def load_phone_log(spark: SparkSession, input_path: str, output_path: str, quara
 # ---------------------------------------------------------------- payroll, words, numbers
 
 
-def export_top_earners(spark: SparkSession, dept_path: str, emp_path: str, output_path: str) -> None:
-    """``dname,ename,sal`` lines, one per department with a paid employee."""
-    emp = spark.read.parquet(emp_path).dropDuplicates()
-    best = payroll.top_earners(emp, spark.read.parquet(dept_path))
+def export_top_earners(spark: SparkSession, dept_path: str, emp_path: str, output_path: str,
+                       fmt: str = "parquet") -> None:
+    """``dname,ename,sal`` lines, one per department with a paid employee.
+
+    With ``fmt="text"`` both inputs are headerless comma-separated files.
+    """
+    kind = "csv" if fmt == "text" else fmt
+    emp = read_payroll(spark, emp_path, EMPLOYEE_SCHEMA, kind).dropDuplicates()
+    best = payroll.top_earners(emp, read_payroll(spark, dept_path, DEPARTMENT_SCHEMA, kind))
     write_lines(best, output_path, columns=["dname", "ename", "sal"])
 
 

@@ -140,10 +140,13 @@ def scan_small_files(spark: SparkSession, path: str, max_bytes: int = 4 * 1024 *
     """Lines of many small files, packed into tasks of about ``max_bytes`` each.
 
     The packing settings are read when the scan is planned, so the scan runs
-    in its own session with a low per-file open cost; otherwise each small
-    file would count as a 4 MiB split on its own and get its own task.
+    in its own session. A low per-file open cost stops each small file from
+    counting as a 4 MiB split of its own, and a minimum of one partition stops
+    Spark from spreading a small total over every core: tasks then hold about
+    ``max_bytes`` each.
     """
     packed = spark.newSession()
     packed.conf.set("spark.sql.files.maxPartitionBytes", str(max_bytes))
     packed.conf.set("spark.sql.files.openCostInBytes", "4096")
+    packed.conf.set("spark.sql.files.minPartitionNum", "1")
     return scan_text_lines(packed, path)
