@@ -89,20 +89,30 @@ def descendant_counts(nodes: DataFrame, node: str = "node", parent: str = "paren
     links = nodes.select(F.col(node).alias("_c"), F.col(parent).alias("_a")).filter(F.col("_a").isNotNull())
     members = nodes.select(F.col(node).alias("_a")).distinct()
     links = cut_lineage(links.join(members, "_a", "left_semi").distinct())
-    pairs = cut_lineage(links.select(F.col("_c").alias("_d"), "_a"))
-    frontier = pairs
+    first = cut_lineage(links.select(F.col("_c").alias("_d"), "_a"))
+    up = cut_lineage(links.select(F.col("_c").alias("_a"), F.col("_a").alias("_up")))
+    # Each round's new pairs are checkpointed once; the pairs known so far are
+    # the union of those rounds, so nothing is rewritten as the set grows.
+    rounds = [first]
+    frontier = first
     while True:
+        known = rounds[0]
+        for r in rounds[1:]:
+            known = known.unionByName(r)
         step = (
-            frontier.join(links.select(F.col("_c").alias("_a"), F.col("_a").alias("_up")), "_a")
+            frontier.join(up, "_a")
             .select("_d", F.col("_up").alias("_a"))
             .distinct()
-            .join(pairs, ["_d", "_a"], "left_anti")
+            .join(known, ["_d", "_a"], "left_anti")
         )
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        pairs = cut_lineage(pairs.unionByName(step))
+        rounds.append(step)
         frontier = step
+    pairs = rounds[0]
+    for r in rounds[1:]:
+        pairs = pairs.unionByName(r)
     below = pairs.filter(F.col("_d") != F.col("_a")).groupBy(F.col("_a").alias(node)).agg(
         F.count(F.lit(1)).alias("descendants")
     )
