@@ -13,6 +13,9 @@ Programs and their paths:
   word-count IN OUT                 small-files-word-count IN OUT
   sort-numbers IN OUT               sort-input OUT [--files N] [--rows N] [--seed N]
   secondary-sort IN OUT
+  stream KIND SOURCE_DIR TABLE CHECKPOINT [--once]
+      KIND is flights, phone_log, text_lines or weather_obs; keeps the totals
+      table current as Parquet files land in SOURCE_DIR
 
 ``--format text`` reads raw text files instead of Parquet tables where the
 program reads lines. ``--master`` sets the Spark master for local runs.
@@ -58,7 +61,7 @@ TEXT_CAPABLE = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="linework", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("program", choices=sorted(PROGRAMS))
+    parser.add_argument("program", choices=sorted([*PROGRAMS, "stream"]))
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     parser.add_argument("--master", default=None)
@@ -69,7 +72,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--files", type=int, default=16)
     parser.add_argument("--rows", type=int, default=5_000_000)
     parser.add_argument("--seed", type=int, default=0)
+    parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
+    if args.program == "stream":
+        from linework.streaming.jobs import run_stream
+
+        if len(args.paths) != 4:
+            parser.error("stream takes KIND SOURCE_DIR TABLE CHECKPOINT")
+        spark = build_session(args.master, app_name="linework-stream")
+        run_stream(spark, *args.paths, once=args.once)
+        if not args.once:
+            spark.streams.awaitAnyTermination()
+        return
 
     fn, n_paths = PROGRAMS[args.program]
     if len(args.paths) != n_paths:

@@ -102,3 +102,34 @@ def streaming_max_daily_temperature(spark: SparkSession, data_dir: str, max_file
     stream = stream_table(spark, data_dir, "weather_obs", max_files_per_trigger)
     daily_maximum_stream(stream, f"{run}/table", f"{run}/checkpoint")
     return current_totals(spark, f"{run}/table", ["obs_date"])
+
+
+STREAMS = {
+    "flights": (punctuality_stream, punctuality_table, ["month"]),
+    "phone_log": (phone_totals_stream, phone_totals_table, ["phone"]),
+    "text_lines": (word_count_stream, None, ["word"]),
+    "weather_obs": (daily_maximum_stream, None, ["obs_date"]),
+}
+
+
+def run_stream(spark: SparkSession, kind: str, source_dir: str, table_path: str, checkpoint_path: str,
+               once: bool = False, max_files_per_trigger: int | None = None) -> None:
+    """Run one streaming job over new Parquet files arriving in ``source_dir``.
+
+    ``kind`` names the input (flights, phone_log, text_lines or weather_obs).
+    Without ``once`` the query keeps running and picks up files as they land;
+    stopping and starting it again with the same checkpoint resumes where it
+    left off.
+    """
+    job = STREAMS[kind][0]
+    schema = spark.read.parquet(source_dir).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    job(reader.parquet(source_dir), table_path, checkpoint_path, once)
+
+
+def read_stream_table(spark: SparkSession, kind: str, table_path: str) -> DataFrame:
+    """The current result table of a streaming job."""
+    _, reader, keys = STREAMS[kind]
+    return reader(spark, table_path) if reader else current_totals(spark, table_path, keys)

@@ -134,3 +134,16 @@ def test_stream_of_flights_counts_every_row_once(spark, data_root):
     batch = monthly_punctuality(spark, data_dir)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert streamed.agg(F.sum("flights")).first()[0] == batch.agg(F.sum("flights")).first()[0]
+
+
+def test_command_line_stream_once_over_a_landing_folder(spark, tmp_dir):
+    from linework.__main__ import main
+
+    source = os.path.join(tmp_dir, "landing")
+    # Made-up observation-like lines: only characters 16-23 and 88-93 matter here.
+    line = "x" * 15 + "20200101" + "y" * 64 + "+01231" + "z" * 20
+    spark.createDataFrame([(line, "f")], "line string, source_file string").write.parquet(source)
+    table, ck = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "ck")
+    main(["stream", "weather_obs", source, table, ck, "--once", "--master", "local[2]"])
+    got = jobs.read_stream_table(spark, "weather_obs", table).collect()
+    assert [(r.obs_date, r.max_temp_tenths) for r in got] == [("20200101", 123)]
