@@ -1,4 +1,5 @@
-"""Each job against its independent DuckDB statement over the sf0.01 tables."""
+"""Each job against its independent DuckDB statement, over the sf0.01 tables and over the small
+copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -41,9 +42,10 @@ CASES += [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, fn, sql):
-    data_dir = data_root / "sf0.01"
+def test_job_matches_reference_sql(spark, data_root, fn, sql, folder):
+    data_dir = data_root / folder
     result = fn(spark, str(data_dir))
     cols, expected = duckdb_rows(data_dir, sql)
     assert cols == result.columns
