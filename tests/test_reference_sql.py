@@ -46,6 +46,8 @@ CASES += [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, fn, sql, folder):
     data_dir = data_root / folder
+    if not data_dir.exists():
+        pytest.skip(f"{folder} is not in TEST_DATA_DIR")
     result = fn(spark, str(data_dir))
     cols, expected = duckdb_rows(data_dir, sql)
     assert cols == result.columns
