@@ -158,3 +158,25 @@ def test_turnarounds_ground_time_over_midnight(spark):
     assert out[0].ground_minutes == 270 and out[0].connected is True
     assert out[1].ground_minutes == 120 and out[1].connected is False
     assert out[2].next_origin is None and out[2].ground_minutes is None and out[2].connected is None
+
+
+def test_late_aircraft_chains_follow_one_day(spark):
+    rows = [
+        record(flight_num="1", dep_time="600", arr_time="700", arr_delay="30", late_aircraft_delay="NA"),
+        record(flight_num="2", dep_time="800", arr_time="900", arr_delay="25", late_aircraft_delay="20"),
+        record(flight_num="3", dep_time="1000", arr_time="1100", arr_delay="-5", late_aircraft_delay="25"),
+        record(flight_num="4", dep_time="1200", arr_time="1300", arr_delay="40", late_aircraft_delay="0"),
+        record(flight_num="5", dep_time="1400", arr_time="1500", arr_delay="0", late_aircraft_delay="35"),
+        record(flight_num="6", day_of_month="4", dep_time="600", arr_time="700", late_aircraft_delay="10"),
+    ]
+    out = sorted(fl.late_aircraft_delay_chains_of(fl.flight_records(frame(spark, rows))).collect(),
+                 key=lambda r: (r.flight_date, r.leg_no))
+    got = [(r.leg_no, r.prev_arr_delay, r.carried, r.chain_id, r.chain_pos) for r in out]
+    assert got == [
+        (1, None, 0, 1, 1),
+        (2, 30, 20, 1, 2),
+        (3, 25, 25, 1, 3),
+        (4, -5, 0, 2, 1),
+        (5, 40, 35, 2, 2),
+        (1, None, 0, 1, 1),
+    ]
