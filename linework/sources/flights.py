@@ -31,8 +31,13 @@ HEADER_YEAR = "Year"
 
 
 def flight_records(flights: DataFrame) -> DataFrame:
-    """Drop header lines wherever they occur; every other row is a record."""
-    return flights.filter(~F.col("year").eqNullSafe(HEADER_YEAR))
+    """Drop header lines wherever they occur; every other row is a record.
+
+    Written as ``year != 'Year' OR year IS NULL`` so the Parquet reader gets the
+    predicate as a pushed filter.
+    """
+    year = F.col("year")
+    return flights.filter((year != HEADER_YEAR) | year.isNull())
 
 
 def flight_line() -> Column:
