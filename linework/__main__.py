@@ -8,6 +8,7 @@ Programs and their paths:
   top-delays IN OUT [--as-written]  load-flights IN OUT QUARANTINE
   upsert-deliveries IN TABLE        daily-max IN OUT
   load-weather IN OUT QUARANTINE    station-join IN OUT
+  split-feed IN OUT
   phone-totals IN OUT               load-phone-log IN OUT QUARANTINE
   top-earners DEPT EMP OUT          employee-quarantine EMP DEPT OUT
   word-count IN OUT                 small-files-word-count IN OUT
@@ -40,6 +41,7 @@ PROGRAMS = {
     "daily-max": (jobs.export_daily_maxima, 2),
     "load-weather": (jobs.load_weather, 3),
     "station-join": (jobs.join_station_readings, 2),
+    "split-feed": (jobs.split_station_feed, 2),
     "phone-totals": (jobs.export_phone_totals, 2),
     "load-phone-log": (jobs.load_phone_log, 3),
     "top-earners": (jobs.export_top_earners, 3),
@@ -55,6 +57,7 @@ TEXT_CAPABLE = {
     "flight-summary", "delayed-flights", "punctuality-report", "split-by-month", "month-weekday-sort",
     "top-delays", "load-flights", "upsert-deliveries", "daily-max", "load-weather", "station-join",
     "phone-totals", "load-phone-log", "word-count", "sort-numbers", "secondary-sort", "top-earners",
+    "split-feed",
 }
 
 

@@ -181,6 +181,12 @@ def join_station_readings(spark: SparkSession, input_path: str, output_path: str
         classified.filter(F.col("kind") == "rejected").select("line", "source_file").write.parquet(rejected_path)
 
 
+def split_station_feed(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
+    """Stations, readings and rejected lines from one pass, in folders ``kind=<kind>``."""
+    classified = classify_feed(read_lines(spark, input_path, fmt))
+    write_table(classified, output_path, partition_by=("kind",))
+
+
 def export_phone_totals(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
     """``phone<TAB>up<TAB>down<TAB>total`` lines; replaces an existing output."""
     write_lines(traffic.phone_totals(read_lines(spark, input_path, fmt)), output_path, sep="\t", overwrite=True)

@@ -133,3 +133,40 @@ def test_upsert_deliveries_is_idempotent_per_file(spark, data_root, tmp_dir):
     want = fl.flight_delivery_dedup_of(fl.flight_records(src))
     cols = want.columns
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_loads_write_typed_tables_and_quarantines(spark, data_root, tmp_dir):
+    sf = data_root / "sf0.01"
+    w_out, w_bad = os.path.join(tmp_dir, "w"), os.path.join(tmp_dir, "wbad")
+    jobs.load_weather(spark, str(sf / "weather_obs.parquet"), w_out, w_bad)
+    typed = spark.read.parquet(w_out)
+    assert "obs_year" in typed.columns
+    assert {r.obs_year for r in typed.select("obs_year").distinct().collect()} == {
+        r.y for r in typed.select(F.year("obs_time").alias("y")).distinct().collect()}
+    assert typed.count() + spark.read.parquet(w_bad).count() == spark.read.parquet(str(sf / "weather_obs.parquet")).count()
+
+    p_out, p_bad = os.path.join(tmp_dir, "p"), os.path.join(tmp_dir, "pbad")
+    jobs.load_phone_log(spark, str(sf / "phone_log.parquet"), p_out, p_bad)
+    assert spark.read.parquet(p_out).count() + spark.read.parquet(p_bad).count() == \
+        spark.read.parquet(str(sf / "phone_log.parquet")).count()
+
+    f_out, f_bad = os.path.join(tmp_dir, "f"), os.path.join(tmp_dir, "fbad")
+    jobs.load_flights(spark, str(sf / "flights.parquet"), f_out, f_bad)
+    flights_typed = spark.read.parquet(f_out)
+    assert {"year", "month"} <= set(flights_typed.columns)
+    records = fl.flight_records(spark.read.parquet(str(sf / "flights.parquet"))).count()
+    assert flights_typed.count() + spark.read.parquet(f_bad).count() == records
+
+    e_out = os.path.join(tmp_dir, "e")
+    jobs.quarantine_employees(spark, str(sf / "employees.parquet"), str(sf / "departments.parquet"), e_out)
+    flagged = spark.read.parquet(e_out)
+    assert {"empno", "ename", "sal", "issues"} <= set(flagged.columns) and flagged.count() > 0
+
+
+def test_feed_split_writes_each_kind_once(spark, data_root, tmp_dir):
+    src = str(data_root / "sf0.01" / "station_feed.parquet")
+    out = os.path.join(tmp_dir, "feed")
+    jobs.split_station_feed(spark, src, out)
+    kinds = sorted(d for d in os.listdir(out) if d.startswith("kind="))
+    assert kinds == ["kind=reading", "kind=rejected", "kind=station"]
+    assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
