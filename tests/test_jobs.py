@@ -170,3 +170,20 @@ def test_feed_split_writes_each_kind_once(spark, data_root, tmp_dir):
     kinds = sorted(d for d in os.listdir(out) if d.startswith("kind="))
     assert kinds == ["kind=reading", "kind=rejected", "kind=station"]
     assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
+
+
+@pytest.mark.parametrize("table,job,key", [
+    ("weather_obs", jobs.export_daily_maxima, "weather"),
+    ("phone_log", jobs.export_phone_totals, "phone"),
+    ("station_feed", jobs.join_station_readings, "feed"),
+])
+def test_text_inputs_give_the_same_output_as_tables(spark, data_root, tmp_dir, table, job, key):
+    src = str(data_root / "sf0.001" / f"{table}.parquet")
+    text_dir = os.path.join(tmp_dir, "text")
+    spark.read.parquet(src).select(F.col("line").alias("value")).write.text(text_dir)
+    from_table, from_text = os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "b")
+    job(spark, src, from_table)
+    job(spark, text_dir, from_text, fmt="text")
+    a = sorted(r.value for r in spark.read.text(from_table).collect())
+    b = sorted(r.value for r in spark.read.text(from_text).collect())
+    assert a == b and len(a) > 0
