@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from linework.functions import WHITESPACE
 from linework.plans import flights as fl
 from linework.plans import numbers, payroll, stations, traffic, weather, words
+from linework.operators.ranking import tie_spreader
 from linework.session import cut_lineage
 from linework.sinks import (
     write_in_range_order,
@@ -243,7 +244,7 @@ def export_sorted_numbers(spark: SparkSession, input_path: str, output_path: str
     else:
         lines = spark.read.text(input_path).select(F.col("value"), F.input_file_name().alias("file_name"))
     values = numbers.counted_numbers(lines)
-    write_in_range_order(values, output_path, [F.col("value")], F.col("value").cast("string"))
+    write_in_range_order(values, output_path, [F.col("value"), tie_spreader()], F.col("value").cast("string"))
 
 
 def write_sort_input(spark: SparkSession, output_path: str, files: int = 16, rows_per_file: int = 5_000_000,

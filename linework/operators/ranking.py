@@ -62,3 +62,16 @@ def competition_rank(df: DataFrame, keys: Sequence[str], value: str, rank_col: s
     w = Window.partitionBy(*keys).orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranks = counts.select(*keys, value, (F.sum("_c").over(w) - F.col("_c") + 1).cast("int").alias(rank_col))
     return df.join(ranks, on=[*keys, value], how="inner")
+
+
+def tie_spreader(seed: int = 17) -> Column:
+    """A last sort key that spreads equal keys over several range partitions.
+
+    Range partitioning sends every copy of one key to one task, so a value that
+    holds a large share of the rows would be sorted by a single task. Where the
+    order among equal keys is open, adding this seeded random key lets the
+    sampled range bounds split such a value across tasks. Spark reruns the
+    whole map stage if a task that computed these keys is lost, so no row is
+    lost or repeated.
+    """
+    return F.rand(seed)

@@ -20,7 +20,7 @@ from linework.functions import (
     pad_left,
     text_or_missing,
 )
-from linework.operators.ranking import top_n, top_n_per_group
+from linework.operators.ranking import tie_spreader, top_n, top_n_per_group
 from linework.operators.sketches import approx_distinct, approx_quantiles
 from linework.sources.flights import FLIGHT_FIELDS, flight_line, flight_records
 from linework.sources.tables import read_table
@@ -453,7 +453,9 @@ def month_weekday_sorted_of(records: DataFrame, key_range: int = 84, buckets: in
     delays = complete_delay_records(records)
     key = (F.col("month") - 1) * 7 + F.col("day_of_week") - 1
     bucket = F.least(F.floor(key / F.lit(key_range)).cast("int"), F.lit(buckets - 1))
-    return delays.withColumn("bucket", bucket).orderBy(*month_weekday_order())
+    # Only 84 (month, weekday) keys exist; the open order inside a key lets
+    # the random last key spread a busy key over several sort tasks.
+    return delays.withColumn("bucket", bucket).orderBy(*month_weekday_order(), tie_spreader())
 
 
 def month_weekday_sorted_delays(spark: SparkSession, data_dir: str, key_range: int = 84, buckets: int = 1) -> DataFrame:

@@ -111,3 +111,20 @@ def test_sort_keeps_the_multiset(spark, sf):
     lines = read_table(spark, sf, "number_lines")
     out = [r.value for r in numbers.sort_numbers(spark, sf).collect()]
     assert out == sorted(r.value for r in counted_numbers(lines).collect())
+
+
+def test_a_value_on_most_lines_is_sorted_by_several_tasks(spark):
+    rows = [("f", "5")] * 6000 + [("g", str(i)) for i in range(1000)]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+
+    def run():
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            out = numbers.sorted_numbers(lines).withColumn("pid", F.spark_partition_id())
+            return out.collect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    got = _with_partitions(spark, 6, run)
+    assert [r.value for r in got] == sorted(r.value for r in got)
+    assert len({r.pid for r in got if r.value == 5}) >= 2
