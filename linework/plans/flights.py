@@ -729,7 +729,7 @@ def late_aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_aircraft_delay_chains_of(_flights(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 # Independent statements of what the jobs above return, over the raw tables
 # registered as views under their names. Tests compare the jobs with them.
 

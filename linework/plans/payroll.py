@@ -179,7 +179,7 @@ def hire_year_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hire_cohorts(_employees(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _EMP_SQL = "e AS (SELECT DISTINCT * FROM employees)"
 _HIRE_SQL = """
@@ -278,7 +278,7 @@ SELECT direct.empno, direct.direct_reports, coalesce(total.total_reports, 0) AS
 FROM direct LEFT JOIN total ON direct.empno = total.empno
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (top_earner_per_dept, TOP_EARNER_PER_DEPT_SQL),
     (top_n_earners_per_dept, TOP_N_EARNERS_PER_DEPT_SQL),
     (dept_salary_stats, DEPT_SALARY_STATS_SQL),

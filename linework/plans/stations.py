@@ -76,7 +76,7 @@ def station_reading_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_summary(_classified(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _CLASSIFIED_SQL = """
 parts AS (SELECT line, source_file, string_split(line, ',') AS f FROM station_feed),
@@ -124,7 +124,7 @@ SELECT s.station_id, s.station_name, coalesce(r.readings, 0) AS readings,
 FROM s LEFT JOIN r ON s.station_id = r.station_id
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (station_feed_split, STATION_FEED_SPLIT_SQL),
     (station_readings_join, STATION_READINGS_JOIN_SQL),
     (orphan_station_readings, ORPHAN_STATION_READINGS_SQL),

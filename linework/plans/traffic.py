@@ -86,7 +86,7 @@ def approx_distinct_phones_per_site(spark: SparkSession, data_dir: str) -> DataF
     return approx_site_phones(_log(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _FIELDS_SQL = r"""
 f AS (SELECT line, source_file, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
@@ -139,7 +139,7 @@ SELECT status, count(*) AS requests, CAST(sum(up) AS BIGINT) AS up, CAST(sum(dow
 FROM fit GROUP BY 1
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (phone_traffic_totals, PHONE_TRAFFIC_TOTALS_SQL),
     (top_phones_by_traffic, TOP_PHONES_BY_TRAFFIC_SQL),
     (phone_log_load, PHONE_LOG_LOAD_SQL),

@@ -125,7 +125,7 @@ def station_yearly_record_high(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_record_highs(_weather(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _OBS_SQL = """
 obs AS (
@@ -202,7 +202,7 @@ SELECT station, obs_time,
 FROM valid
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (max_daily_temperature, MAX_DAILY_TEMPERATURE_SQL),
     (weather_load, WEATHER_LOAD_SQL),
     (weather_station_inventory, WEATHER_STATION_INVENTORY_SQL),
@@ -236,4 +236,4 @@ SELECT station, CAST(year(obs_time) AS INTEGER) AS year, quality, count(*) AS li
 FROM valid GROUP BY 1, 2, 3
 """
 
-REFERENCE_CASES.append((weather_quality_breakdown, WEATHER_QUALITY_BREAKDOWN_SQL))
+SQL_CASES.append((weather_quality_breakdown, WEATHER_QUALITY_BREAKDOWN_SQL))

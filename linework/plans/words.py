@@ -90,7 +90,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_size(_lines(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 
 def _tokens_sql(sep: str, keep_empty: bool) -> str:
@@ -118,7 +118,7 @@ WITH {_tokens_sql(_WHITESPACE_SQL, False)}
 SELECT word, count(*) AS n, count(DISTINCT file_name) AS files FROM w GROUP BY 1
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (word_count, WORD_COUNT_SQL),
     (word_count_small_files, WORD_COUNT_SMALL_FILES_SQL),
     (top_words, TOP_WORDS_SQL),

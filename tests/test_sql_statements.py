@@ -33,8 +33,8 @@ CASES = [
     (flights.aircraft_turnarounds, flights.AIRCRAFT_TURNAROUNDS_SQL),
     (flights.flight_load, flights.FLIGHT_LOAD_SQL),
 ]
-CASES += weather.REFERENCE_CASES + stations.REFERENCE_CASES + traffic.REFERENCE_CASES
-CASES += payroll.REFERENCE_CASES + words.REFERENCE_CASES + numbers.REFERENCE_CASES
+CASES += weather.SQL_CASES + stations.SQL_CASES + traffic.SQL_CASES
+CASES += payroll.SQL_CASES + words.SQL_CASES + numbers.SQL_CASES
 CASES += [
     (streaming.streaming_phone_traffic_totals, traffic.PHONE_TRAFFIC_TOTALS_SQL),
     (streaming.streaming_word_count, words.WORD_COUNT_SQL),
@@ -44,7 +44,7 @@ CASES += [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, fn, sql, folder):
+def test_job_matches_its_sql_statement(spark, data_root, fn, sql, folder):
     data_dir = data_root / folder
     if not data_dir.exists():
         pytest.skip(f"{folder} is not in TEST_DATA_DIR")
