@@ -15,7 +15,6 @@ from linework.functions.text import (
     integer_or_zero,
     is_flag_set,
     is_positive_text,
-    null_if_blank_or_missing,
     pad_left,
     text_or_missing,
     tokens_of,
@@ -37,7 +36,6 @@ __all__ = [
     "integer_or_zero",
     "is_flag_set",
     "is_positive_text",
-    "null_if_blank_or_missing",
     "pad_left",
     "text_or_missing",
     "tokens_of",

@@ -79,13 +79,6 @@ def pad_left(c: Column | str, width: int, fill: str = "0") -> Column:
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, fill))
 
 
-def null_if_blank_or_missing(c: Column | str) -> Column:
-    """Null for null, empty, blank-only or ``NA`` text; otherwise the text."""
-    c = as_col(c)
-    t = F.trim(c)
-    return F.when((t == "") | (t == MISSING), None).otherwise(c)
-
-
 def tokens_of(line: Column | str, separator: str) -> Column:
     """Split a line into tokens the way a line-oriented word counter does.
 

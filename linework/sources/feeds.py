@@ -82,7 +82,7 @@ def _request_columns(log: DataFrame) -> DataFrame:
     )
 
 
-def _fits(df: DataFrame):
+def _fits():
     return (
         F.col("_n").isin(6, 7)
         & F.col("seq").isNotNull()
@@ -95,13 +95,13 @@ def _fits(df: DataFrame):
 def parse_requests(log: DataFrame) -> DataFrame:
     """Typed requests: lines of 6 fields (no site) or 7 (with site) with numeric values."""
     df = _request_columns(log)
-    return df.filter(_fits(df)).select("seq", "phone", "ip", "site", "up", "down", "status", "source_file")
+    return df.filter(_fits()).select("seq", "phone", "ip", "site", "up", "down", "status", "source_file")
 
 
 def unparsable_requests(log: DataFrame) -> DataFrame:
     """Quarantine: log lines that do not fit the request layout."""
     df = _request_columns(log)
-    return df.filter(~F.coalesce(_fits(df), F.lit(False))).select("line", "source_file")
+    return df.filter(~F.coalesce(_fits(), F.lit(False))).select("line", "source_file")
 
 
 # --- number files: one signed 64-bit integer per line, junk allowed
