@@ -17,6 +17,7 @@ Programs and their paths:
   stream KIND SOURCE_DIR TABLE CHECKPOINT [--once]
       KIND is flights, phone_log, text_lines or weather_obs; keeps the totals
       table current as Parquet files land in SOURCE_DIR
+  snapshot KIND TABLE               freeze a streaming totals table so reads skip old batches
 
 ``--format text`` reads raw text files instead of Parquet tables where the
 program reads lines. ``--master`` sets the Spark master for local runs.
@@ -64,7 +65,7 @@ TEXT_CAPABLE = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="linework", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("program", choices=sorted([*PROGRAMS, "stream"]))
+    parser.add_argument("program", choices=sorted([*PROGRAMS, "stream", "snapshot"]))
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     parser.add_argument("--master", default=None)
@@ -77,6 +78,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--seed", type=int, default=0)
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
+    if args.program == "snapshot":
+        from linework.streaming.jobs import STREAMS
+        from linework.streaming.keyed_totals import snapshot_totals
+
+        if len(args.paths) != 2:
+            parser.error("snapshot takes KIND TABLE")
+        spark = build_session(args.master, app_name="linework-snapshot")
+        print(snapshot_totals(spark, args.paths[1], STREAMS[args.paths[0]][2]))
+        return
     if args.program == "stream":
         from linework.streaming.jobs import run_stream
 

@@ -147,3 +147,29 @@ def test_command_line_stream_once_over_a_landing_folder(spark, tmp_dir):
     main(["stream", "weather_obs", source, table, ck, "--once", "--master", "local[2]"])
     got = jobs.read_stream_table(spark, "weather_obs", table).collect()
     assert [(r.obs_date, r.max_temp_tenths) for r in got] == [("20200101", 123)]
+
+
+def test_snapshots_leave_the_current_totals_unchanged(spark, tmp_dir):
+    from linework.streaming.keyed_totals import snapshot_totals
+
+    source = os.path.join(tmp_dir, "in")
+    table, checkpoint = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ck")
+    schema = "line string, source_file string"
+    # Made-up log lines, one file per batch.
+    _write_batches(spark, source, [["1 a 1.1.1.1 5 7 200"], ["2 b 1.1.1.1 1 1 200", "3 a 1.1.1.1 1 1 200"]])
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source + "/*")
+        jobs.phone_totals_stream(stream, table, checkpoint)
+
+    run()
+    before = sorted(map(tuple, jobs.phone_totals_table(spark, table).collect()))
+    assert snapshot_totals(spark, table, ["phone"]) == 1
+    assert sorted(map(tuple, jobs.phone_totals_table(spark, table).collect())) == before
+    spark.createDataFrame([("4 b 1.1.1.1 10 10 200", "p9.log"), ("5 c 1.1.1.1 2 2 200", "p9.log")], schema) \
+        .coalesce(1).write.parquet(os.path.join(source, "part9"))
+    run()
+    after = {r.phone: r.total for r in jobs.phone_totals_table(spark, table).collect()}
+    assert after == {"a": 14, "b": 22, "c": 4}
+    assert snapshot_totals(spark, table, ["phone"]) == 2
+    assert {r.phone: r.total for r in jobs.phone_totals_table(spark, table).collect()} == after
