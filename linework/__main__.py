@@ -63,6 +63,7 @@ TEXT_CAPABLE = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one program."""
     parser = argparse.ArgumentParser(prog="linework", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("program", choices=sorted([*PROGRAMS, "stream", "snapshot"]))

@@ -29,6 +29,7 @@ MISSING = "NA"
 
 
 def as_col(c: Column | str) -> Column:
+    """A column for a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -195,6 +195,7 @@ def export_phone_totals(spark: SparkSession, input_path: str, output_path: str,
 
 def load_phone_log(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str,
                    fmt: str = "parquet") -> None:
+    """Typed requests of the traffic log; lines that do not fit the layout go to the quarantine."""
     lines = read_lines(spark, input_path, fmt)
     write_table(parse_requests(lines), output_path)
     unparsable_requests(lines).write.mode("errorifexists").parquet(quarantine_path)
@@ -234,6 +235,7 @@ def export_small_files_word_count(spark: SparkSession, input_path: str, output_p
 
 
 def words_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """(line, file_name) rows of text files."""
     return spark.read.text(path).select(F.col("value").alias("line"), F.input_file_name().alias("file_name"))
 
 

@@ -73,6 +73,7 @@ def punctuality_shares(counts: DataFrame) -> DataFrame:
 
 
 def punctuality_by_month(flights: DataFrame) -> DataFrame:
+    """Monthly punctuality shares of raw flight rows (header lines dropped here)."""
     return punctuality_shares(punctuality_counts(flight_records(flights)))
 
 
@@ -114,6 +115,7 @@ def monthly_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_monthly_punctuality_of(records: DataFrame) -> DataFrame:
+    """Per carrier, year and month with integer text: flights, cancellations, diversions, late arrivals, mean delay."""
     year = integer_of("year")
     month = integer_of("month")
     arr = integer_of("arr_delay", "bigint")
@@ -133,6 +135,7 @@ def carrier_monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def carrier_yearly_ranking_of(records: DataFrame) -> DataFrame:
+    """Per year and carrier: on-time share of rows with integer arrival delay, and its competition rank."""
     year = integer_of("year")
     arr = integer_of("arr_delay", "bigint")
     per = (
@@ -155,6 +158,7 @@ def carrier_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_delay_stats_of(records: DataFrame) -> DataFrame:
+    """Per (origin, dest): flights, cancellations, mean delays, worst arrival delay and share 15+ minutes late."""
     dep = integer_of("dep_delay", "bigint")
     arr = integer_of("arr_delay", "bigint")
     return records.groupBy("origin", "dest").agg(
@@ -173,6 +177,7 @@ def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def origin_delay_stats_of(records: DataFrame) -> DataFrame:
+    """Per origin: flown departures, their mean delay, share delayed 15+ minutes and mean taxi-out."""
     flown = ~F.col("cancelled").eqNullSafe("1")
     dep = F.when(flown, integer_of("dep_delay", "bigint"))
     taxi = F.when(flown, integer_of("taxi_out", "bigint"))
@@ -190,6 +195,7 @@ def origin_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_routes_of(records: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` routes with the most rows, ties by origin then dest."""
     counts = records.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("flights"))
     order = [F.col("flights").desc(), F.col("origin").asc_nulls_last(), F.col("dest").asc_nulls_last()]
     return top_n(counts, order, n).select(F.col("rank").cast("int"), "origin", "dest", "flights")
@@ -204,6 +210,7 @@ CAUSE_FIELDS = ("carrier_delay", "weather_delay", "nas_delay", "security_delay",
 
 
 def delay_cause_totals_of(records: DataFrame) -> DataFrame:
+    """Per carrier and year: rows with all five cause fields as integers, and minutes per cause."""
     year = integer_of("year")
     causes = [integer_of(c, "bigint") for c in CAUSE_FIELDS]
     has_causes = year.isNotNull()
@@ -221,6 +228,7 @@ def delay_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_reasons_of(records: DataFrame) -> DataFrame:
+    """Per carrier, year and trimmed cancellation code: cancelled rows and their share of the carrier-year."""
     year = integer_of("year")
     code = F.trim(F.col("cancellation_code"))
     code = F.when((code == "") | (code == "NA"), None).otherwise(code)
@@ -239,6 +247,7 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_delay_by_hour_of(records: DataFrame) -> DataFrame:
+    """Rows per scheduled departure hour and departure-delay bucket."""
     crs = integer_of("crs_dep_time")
     dep = integer_of("dep_delay", "bigint")
     rows = records.filter(crs.between(0, 2400) & dep.isNotNull())
@@ -264,6 +273,7 @@ def departure_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_departure_delay_percentiles_of(records: DataFrame) -> DataFrame:
+    """Per origin: count of integer departure delays and their approximate 50th, 90th and 99th percentiles."""
     dep = integer_of("dep_delay", "int")
     q = approx_quantiles(dep, [0.5, 0.9, 0.99], rank_error=0.0001)
     per = records.filter(dep.isNotNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -282,6 +292,7 @@ def aircraft_id() -> Column:
 
 
 def approx_distinct_aircraft_per_carrier_of(records: DataFrame) -> DataFrame:
+    """Per carrier: rows with a real tail number and an estimate of distinct tail numbers."""
     rows = records.withColumn("_tail", aircraft_id()).filter(F.col("_tail").isNotNull())
     return rows.groupBy("unique_carrier").agg(
         F.count(F.lit(1)).alias("flights"), approx_distinct("_tail", 0.05).alias("aircraft_est")
@@ -294,6 +305,7 @@ def approx_distinct_aircraft_per_carrier(spark: SparkSession, data_dir: str) ->
 
 
 def arrival_delay_fit_of(records: DataFrame) -> DataFrame:
+    """Per carrier: least-squares fit of arrival delay on departure delay, null when it is undefined."""
     dep = integer_of("dep_delay", "bigint").cast("double")
     arr = integer_of("arr_delay", "bigint").cast("double")
     rows = records.select("unique_carrier", dep.alias("x"), arr.alias("y")).dropna(subset=["x", "y"])
@@ -341,6 +353,7 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_delays_of(records: DataFrame) -> DataFrame:
+    """Each record's line with its delays cleaned to integers, 0 for anything else."""
     return records.select(
         flight_line().alias("line"),
         integer_or_zero("dep_delay").alias("dep_delay"),
@@ -396,6 +409,7 @@ def delayed_rows(summary: DataFrame, dep_role: str, arr_role: str, min_delay: in
 
 
 def delayed_flights_of(records: DataFrame, min_delay: int = 1) -> DataFrame:
+    """Summary rows whose departure or arrival delay reaches ``min_delay``."""
     return delayed_rows(flight_summary_of(records), "_dep_raw", "_arr_raw", min_delay)
 
 
@@ -442,6 +456,7 @@ def complete_delay_records(records: DataFrame) -> DataFrame:
 
 
 def month_weekday_order() -> list[Column]:
+    """Sort order of the month and weekday job: bucket, month up, weekday down."""
     return [F.col("bucket").asc(), F.col("month").asc(), F.col("day_of_week").desc()]
 
 
@@ -486,6 +501,7 @@ def top_delays_of(records: DataFrame, score: Column, n: int = 10) -> DataFrame:
 
 
 def total_delay_score() -> Column:
+    """Arrival plus departure delay, each 0 unless integer text."""
     return integer_or_zero("arr_delay", "bigint") + integer_or_zero("dep_delay", "bigint")
 
 
@@ -508,6 +524,7 @@ NUMERIC_FIELDS = tuple(
 
 
 def record_date() -> Column:
+    """The record's calendar date from its year, month and day fields, or null."""
     return date_from_parts(integer_of("year"), integer_of("month"), integer_of("day_of_month"))
 
 
@@ -563,6 +580,7 @@ def with_lateness(groups: DataFrame) -> DataFrame:
 
 
 def flight_delivery_dedup_of(records: DataFrame) -> DataFrame:
+    """Distinct records with delivery counts, first file and lateness."""
     return with_lateness(delivery_groups(records))
 
 

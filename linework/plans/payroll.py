@@ -47,6 +47,7 @@ def top_earner_per_dept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_n_earners(employees: DataFrame, departments: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` best-paid employees of each department (lowest empno on ties), with the department name."""
     ranked = top_n_per_group(_paid(employees), ["deptno"], [F.col("sal").desc(), F.col("empno").asc()], n)
     return ranked.join(departments.select("deptno", "dname"), "deptno", "left").select(
         "deptno", F.col("rank").cast("int"), "dname", "empno", "ename", "sal"
@@ -138,6 +139,7 @@ def employee_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_depths(employees: DataFrame) -> DataFrame:
+    """Status, depth and top of every employee's management chain."""
     ends = chain_ends(employees.select("empno", "mgr").distinct(), node="empno", parent="mgr")
     return ends.select("empno", "status", "depth", F.col("top").alias("top_empno"))
 
@@ -168,6 +170,7 @@ def manager_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hire_cohorts(employees: DataFrame) -> DataFrame:
+    """Per hiring year with a valid date: employees, paid employees and mean salary."""
     hired = employees.withColumn("_d", dash_date_of("hiredate")).filter(F.col("_d").isNotNull())
     return hired.groupBy(F.year("_d").alias("hire_year")).agg(
         F.count(F.lit(1)).alias("hired"), F.count("sal").alias("paid"), F.avg("sal").alias("avg_sal")

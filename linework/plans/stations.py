@@ -37,6 +37,7 @@ def station_readings_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_readings(classified: DataFrame) -> DataFrame:
+    """Reading lines whose station id has no station line."""
     stations = feed_stations(classified).select("station_id")
     return feed_readings(classified).join(stations, "station_id", "left_anti")
 

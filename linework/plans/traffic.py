@@ -32,6 +32,7 @@ def phone_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_phones(log: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` phones with the largest total traffic, ties by phone."""
     ranked = top_n(phone_totals(log), [F.col("total").desc(), F.col("phone").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "phone", "up", "down", "total")
 
@@ -42,6 +43,7 @@ def top_phones_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_totals(log: DataFrame) -> DataFrame:
+    """Per site named on a fitting line: requests, distinct phones, bytes and error share."""
     requests = parse_requests(log).filter(F.col("site").isNotNull())
     return requests.groupBy("site").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -75,6 +77,7 @@ def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_site_phones(log: DataFrame) -> DataFrame:
+    """Per site named on a fitting line: requests and an estimate of distinct phones."""
     requests = parse_requests(log).filter(F.col("site").isNotNull())
     return requests.groupBy("site").agg(
         F.count(F.lit(1)).alias("requests"), approx_distinct("phone", 0.05).alias("phones_est")

@@ -69,6 +69,7 @@ def valid_readings(weather: DataFrame) -> DataFrame:
 
 
 def station_daily_stats(weather: DataFrame) -> DataFrame:
+    """Per station and day: count, minimum, maximum and mean of valid temperatures in degrees."""
     r = valid_readings(weather)
     c = F.col("temp_tenths")
     return r.groupBy("station", F.to_date("obs_time").alias("obs_date")).agg(

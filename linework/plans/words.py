@@ -28,6 +28,7 @@ def words_of(lines: DataFrame, separator: str, keep_empty: bool = True) -> DataF
 
 
 def count_words(lines: DataFrame, separator: str = SPACE, keep_empty: bool = True) -> DataFrame:
+    """Occurrences of every token, split with ``separator``; ``keep_empty=False`` drops the empty token."""
     return words_of(lines, separator, keep_empty).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -42,6 +43,7 @@ def word_count_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_of(lines: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent non-empty whitespace tokens, ties by word."""
     counts = count_words(lines, WHITESPACE, keep_empty=False)
     ranked = top_n(counts, [F.col("n").desc(), F.col("word").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "word", "n")
@@ -53,6 +55,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_frequency(lines: DataFrame) -> DataFrame:
+    """Per non-empty whitespace token: occurrences and distinct files."""
     words = words_of(lines, WHITESPACE, keep_empty=False)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file_name").alias("files"))
 
@@ -81,6 +84,7 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_size(lines: DataFrame) -> DataFrame:
+    """Exact token total and an estimate of distinct non-empty tokens."""
     words = words_of(lines, WHITESPACE, keep_empty=False)
     return words.agg(F.count(F.lit(1)).alias("tokens"), approx_distinct("word", 0.02).alias("distinct_est"))
 

@@ -33,10 +33,12 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 
 
 def feed_stations(classified: DataFrame) -> DataFrame:
+    """(station_id, station_name) of the station lines."""
     return classified.filter(F.col("kind") == "station").select("station_id", "station_name")
 
 
 def feed_readings(classified: DataFrame) -> DataFrame:
+    """(station_id, ts, temperature, source_file) of the reading lines."""
     return classified.filter(F.col("kind") == "reading").select("station_id", "ts", "temperature", "source_file")
 
 
@@ -113,6 +115,7 @@ def number_value(value_col: str = "value"):
 
 
 def counted_numbers(lines: DataFrame) -> DataFrame:
+    """(value, file_name) of lines whose whole text is a 64-bit integer."""
     v = number_value()
     return lines.select(v.alias("value"), "file_name").filter(F.col("value").isNotNull())
 

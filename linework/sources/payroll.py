@@ -32,6 +32,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
 
 
 def read_payroll(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """A payroll table from Parquet or from headerless delimited text (``fmt='csv'``)."""
     if fmt == "parquet":
         return spark.read.parquet(path)
     return read_delimited(spark, path, schema)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Lazily read the table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -40,6 +40,7 @@ def observation_time(line: Column) -> Column:
 
 
 def station_of(line: Column) -> Column:
+    """Station id of a line: USAF number, a dash, WBAN number."""
     return F.concat(chars(line, 5, 10), F.lit("-"), chars(line, 11, 15))
 
 

@@ -28,6 +28,7 @@ from linework.streaming.keyed_totals import current_totals, run_keyed_totals
 
 
 def punctuality_stream(stream: DataFrame, table_path: str, checkpoint_path: str, once: bool = True) -> None:
+    """Run the monthly punctuality counts over a stream of flight rows."""
     records = flight_records(stream).select(
         pad_left(F.col("month"), 2).alias("month"),
         is_positive_text("arr_delay").alias("_arr_late"),
@@ -46,6 +47,7 @@ def punctuality_stream(stream: DataFrame, table_path: str, checkpoint_path: str,
 
 
 def punctuality_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Monthly shares from the counts table of ``punctuality_stream``."""
     return punctuality_shares(current_totals(spark, table_path, ["month"]))
 
 
@@ -58,12 +60,14 @@ def streaming_monthly_punctuality(spark: SparkSession, data_dir: str, max_files_
 
 
 def phone_totals_stream(stream: DataFrame, table_path: str, checkpoint_path: str, once: bool = True) -> None:
+    """Run the per-phone byte totals over a stream of log lines."""
     volumes = traffic_volumes(stream)
     totals = [F.sum("up").alias("up"), F.sum("down").alias("down")]
     run_keyed_totals(volumes, [F.col("phone")], totals, table_path, checkpoint_path, once)
 
 
 def phone_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Per-phone totals, with their sum, from the table of ``phone_totals_stream``."""
     t = current_totals(spark, table_path, ["phone"])
     return t.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
@@ -77,6 +81,7 @@ def streaming_phone_traffic_totals(spark: SparkSession, data_dir: str, max_files
 
 
 def word_count_stream(stream: DataFrame, table_path: str, checkpoint_path: str, once: bool = True) -> None:
+    """Run single-space word counts over a stream of text lines."""
     words = stream.select(F.explode(tokens_of(F.col("line"), SPACE)).alias("word"))
     run_keyed_totals(words, [F.col("word")], [F.count(F.lit(1)).alias("n")], table_path, checkpoint_path, once)
 
@@ -90,6 +95,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str, max_files_per_trigg
 
 
 def daily_maximum_stream(stream: DataFrame, table_path: str, checkpoint_path: str, once: bool = True) -> None:
+    """Run the daily maximum temperature over a stream of observation lines."""
     date, temp = daily_reading(F.col("line"))
     rows = stream.select(date.alias("obs_date"), temp.alias("_t")).filter(F.col("_t").isNotNull())
     totals = [F.max("_t").cast("int").alias("max_temp_tenths")]
