@@ -128,3 +128,35 @@ def test_a_value_on_most_lines_is_sorted_by_several_tasks(spark):
     got = _with_partitions(spark, 6, run)
     assert [r.value for r in got] == sorted(r.value for r in got)
     assert len({r.pid for r in got if r.value == 5}) >= 2
+
+
+def test_a_station_with_most_readings_is_split_by_the_skew_join(spark):
+    from linework.plans import stations
+    from linework.sources.feeds import classify_feed
+
+    # Made-up feed: one station holds most readings and is defined twice.
+    lines = [f"HOT,2020-01-01T{i % 24:02d},{i % 30}" for i in range(20000)]
+    lines += [f"S{i},2020-01-02T00,1" for i in range(400)] + [f"S{i},name{i}" for i in range(400)]
+    lines += ["HOT,Central", "HOT,Central"]
+    feed = spark.createDataFrame([(x, "feed.csv") for x in lines], "line string, source_file string").repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = stations.readings_with_station(classify_feed(feed))
+        rows = joined.collect()
+        assert len(rows) == 2 * 20000 + 400
+        assert sum(r.station_name == "Central" for r in rows) == 40000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan
+        assert "isSkew=true" in plan or "skew=true" in plan.lower()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
