@@ -2,10 +2,9 @@
 
 ``chain_ends`` uses pointer doubling: every round each unfinished node jumps
 to the node its current target points to, so chains of length L finish in
-about log2(L) rounds. ``descendant_counts`` expands (descendant, ancestor)
-pairs one link per round; its size is the sum of all chain lengths, i.e. the
-output's own size, and each round only handles the pairs found in the round
-before.
+about log2(L) rounds. ``descendant_counts`` grows (descendant, ancestor)
+pairs by the same doubling; their number is the sum of all chain lengths,
+which is the size of the relation being counted.
 """
 
 from __future__ import annotations
@@ -82,37 +81,28 @@ def chain_ends(nodes: DataFrame, node: str = "node", parent: str = "parent") ->
 def descendant_counts(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
     """Number of distinct other nodes below each node (following parent links once or more).
 
-    Pairs (descendant, ancestor) are grown one link per round; a pair already
-    known is not expanded again, so cycles end after one trip around. Only
-    parents that are themselves nodes count as ancestors.
+    Ancestor sets are grown by doubling. With ``S_k(x)`` the ancestors of x
+    within 2^k links and ``J_k(x)`` its 2^k-th ancestor,
+    ``S_{k+1}(x) = S_k(x) | S_k(J_k(x))`` and ``J_{k+1}(x) = J_k(J_k(x))``, so
+    a chain of length L needs about log2(L) rounds while the pairs produced
+    are still the (descendant, ancestor) relation itself. An anti-join keeps
+    pairs distinct, which makes chains that run into a cycle finite; a round
+    that adds no pair means every ancestor set is complete. Only parents that
+    are themselves nodes count as ancestors.
     """
     links = nodes.select(F.col(node).alias("_c"), F.col(parent).alias("_a")).filter(F.col("_a").isNotNull())
     members = nodes.select(F.col(node).alias("_a")).distinct()
     links = cut_lineage(links.join(members, "_a", "left_semi").distinct())
-    first = cut_lineage(links.select(F.col("_c").alias("_d"), "_a"))
-    up = cut_lineage(links.select(F.col("_c").alias("_a"), F.col("_a").alias("_up")))
-    # Each round's new pairs are checkpointed once; the pairs known so far are
-    # the union of those rounds, so nothing is rewritten as the set grows.
-    rounds = [first]
-    frontier = first
+    pairs = cut_lineage(links.select(F.col("_c").alias("_d"), "_a"))
+    jumps = cut_lineage(links.select(F.col("_c").alias("_x"), F.col("_a").alias("_j")))
     while True:
-        known = rounds[0]
-        for r in rounds[1:]:
-            known = known.unionByName(r)
-        step = (
-            frontier.join(up, "_a")
-            .select("_d", F.col("_up").alias("_a"))
-            .distinct()
-            .join(known, ["_d", "_a"], "left_anti")
-        )
-        step = cut_lineage(step)
-        if step.isEmpty():
+        reached = jumps.join(pairs.select(F.col("_d").alias("_j"), "_a"), "_j").select(F.col("_x").alias("_d"), "_a")
+        new = cut_lineage(reached.distinct().join(pairs, ["_d", "_a"], "left_anti"))
+        if new.isEmpty():
             break
-        rounds.append(step)
-        frontier = step
-    pairs = rounds[0]
-    for r in rounds[1:]:
-        pairs = pairs.unionByName(r)
+        pairs = cut_lineage(pairs.unionByName(new))
+        further = jumps.select(F.col("_x").alias("_j"), F.col("_j").alias("_jj"))
+        jumps = cut_lineage(jumps.join(further, "_j").select("_x", F.col("_jj").alias("_j")))
     below = pairs.filter(F.col("_d") != F.col("_a")).groupBy(F.col("_a").alias(node)).agg(
         F.count(F.lit(1)).alias("descendants")
     )

@@ -230,3 +230,27 @@ def test_number_lines_parse_strictly(spark):
     prof = numbers.number_profile(df).first()
     assert (prof.counted, prof.rejected, prof.distinct_est) == (4, 7, 3)
     assert counted_numbers(df).count() == 4
+
+
+def test_descendant_counts_against_brute_force_with_deep_chains_and_cycles(spark):
+    from linework.operators.hierarchy import descendant_counts
+
+    rnd = random.Random(21)
+    parent = {}
+    for e in range(1, 40):
+        parent[e] = e - 1 if e > 1 else None
+    for e in range(40, 160):
+        r = rnd.random()
+        parent[e] = None if r < 0.03 else (500 + e if r < 0.06 else rnd.randint(1, e - 1))
+    parent.update({200: 201, 201: 202, 202: 200, 203: 200, 204: 203, 205: 205, 206: 205})
+    df = spark.createDataFrame(list(parent.items()), "node long, parent long")
+    got = {r.node: r.descendants for r in descendant_counts(df).collect()}
+    below = {}
+    for e in parent:
+        seen, cur = set(), parent[e]
+        while cur is not None and cur in parent and cur not in seen:
+            seen.add(cur)
+            cur = parent[cur]
+        for a in seen - {e}:
+            below[a] = below.get(a, 0) + 1
+    assert got == below
