@@ -208,3 +208,41 @@ def test_route_percentiles_have_ranks_near_the_target(spark, data_root):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.001 * n + 1
+
+
+def test_delay_chains_match_a_plain_python_pass(spark, data_root):
+    from linework.sources.flights import FLIGHT_FIELDS
+
+    d = data_root / "sf0.01"
+    line = "concat_ws(',', " + ", ".join(f"coalesce({c}, 'NA')" for c in FLIGHT_FIELDS) + ")"
+    _, rows = duckdb_rows(d, f"""
+        WITH r AS (SELECT DISTINCT {", ".join(FLIGHT_FIELDS)} FROM flights WHERE year IS DISTINCT FROM 'Year'),
+        l AS (SELECT trim(tail_num) AS tail,
+                     TRY_CAST(format('{{:04d}}-{{:02d}}-{{:02d}}', {INT.format(c='year', t='INTEGER')},
+                                     {INT.format(c='month', t='INTEGER')}, {INT.format(c='day_of_month', t='INTEGER')}) AS DATE) AS day,
+                     CASE WHEN regexp_full_match(dep_time, '[0-9]+') THEN TRY_CAST(dep_time AS INTEGER) END AS dep,
+                     CASE WHEN regexp_full_match(arr_time, '[0-9]+') THEN TRY_CAST(arr_time AS INTEGER) END AS arr,
+                     {INT.format(c='arr_delay', t='INTEGER')} AS arr_delay,
+                     {INT.format(c='late_aircraft_delay', t='INTEGER')} AS late,
+                     {line} AS line, cancelled, diverted FROM r)
+        SELECT tail, day, dep, line, arr_delay, late FROM l
+        WHERE tail NOT IN ('', 'NA', '0', '000000', 'UNKNOW') AND day IS NOT NULL AND year(day) >= 1
+          AND dep BETWEEN 0 AND 2400 AND dep % 100 < 60 AND arr BETWEEN 0 AND 2400 AND arr % 100 < 60
+          AND cancelled IS DISTINCT FROM '1' AND diverted IS DISTINCT FROM '1'""")
+    groups = defaultdict(list)
+    for tail, day, dep, text, arr_delay, late in rows:
+        groups[(tail, day)].append((dep, text.encode(), arr_delay, late))
+    want = {}
+    for (tail, day), legs in groups.items():
+        legs.sort(key=lambda x: (x[0], x[1]))
+        chain, pos, prev = 0, 0, None
+        for i, (_, _, arr_delay, late) in enumerate(legs, start=1):
+            carried = min(prev, late) if prev is not None and late is not None and prev > 0 and late > 0 else 0
+            if carried == 0:
+                chain, pos = chain + 1, 0
+            pos += 1
+            want[(tail, day, i)] = (prev, carried, chain, pos)
+            prev = arr_delay
+    got = {(r.tail_num, r.flight_date, r.leg_no): (r.prev_arr_delay, r.carried, r.chain_id, r.chain_pos)
+           for r in flights.late_aircraft_delay_chains(spark, str(d)).collect()}
+    assert got == want
