@@ -18,6 +18,7 @@ from linework.functions import WHITESPACE
 from linework.plans import flights as fl
 from linework.plans import numbers, payroll, stations, traffic, weather, words
 from linework.operators.ranking import tie_spreader
+from linework.operators.runs import adjacent_runs
 from linework.session import cut_lineage
 from linework.sinks import (
     write_in_range_order,
@@ -258,9 +259,10 @@ def write_sort_input(spark: SparkSession, output_path: str, files: int = 16, row
 
 def export_secondary_sort(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
     """Runs in order: a header line ``> a b c`` with the run's first triple, then its ``a b c`` lines."""
-    lines = spark.read.parquet(input_path) if fmt == "parquet" else spark.read.text(input_path).withColumnRenamed("value", "line")
-    from linework.operators.runs import adjacent_runs
-
+    if fmt == "parquet":
+        lines = spark.read.parquet(input_path)
+    else:
+        lines = spark.read.text(input_path).withColumnRenamed("value", "line")
     listing = numbers.secondary_sorted(adjacent_runs(parse_triples(lines)))
     text = F.concat_ws(" ", *[F.col(c).cast("string") for c in "abc"])
     line = F.when(F.col("is_header"), F.concat(F.lit("> "), text)).otherwise(text)
