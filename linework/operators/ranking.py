@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.runs import prefix_sum
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -54,13 +56,14 @@ def competition_rank(df: DataFrame, keys: Sequence[str], value: str, rank_col: s
     """Add ``1 + number of rows in the group with a strictly better value``.
 
     Equal values share a rank and gaps follow. Rows are first counted per
-    distinct (group, value); the running count over those distinct values is
-    joined back, so the sort inside a hot group covers distinct values only.
+    distinct (group, value); the number of rows with better values is a prefix
+    sum over those counts in value order, computed in two levels over
+    range-partitioned blocks, so even a group with very many distinct values
+    is not sorted by one task. The ranks are joined back to the rows.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    o = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy(*keys).orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = counts.select(*keys, value, (F.sum("_c").over(w) - F.col("_c") + 1).cast("int").alias(rank_col))
+    better = prefix_sum(counts, value, "_c", "_better", keys=keys, descending=descending)
+    ranks = better.select(*keys, value, (F.col("_better") + 1).cast("int").alias(rank_col))
     return df.join(ranks, on=[*keys, value], how="inner")
 
 

@@ -14,44 +14,49 @@ with equal ``b``, and a run continues across a change of ``a``. Instead of a
 4. A piece's run id is that offset plus its position among the ``b`` of
    its ``a``; rows take the id of their piece.
 
-The prefix sum is computed in two levels (see ``prefix_sum``), so no step
-needs one task to see every distinct ``a``.
+The prefix sums are computed in two levels over range-partitioned blocks
+(see ``prefix_sum``), so no step needs one task to see every distinct ``a``,
+or every ``b`` of one ``a``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.session import cut_lineage
 
 
-def prefix_sum(df: DataFrame, order: str, value: str, out: str, blocks: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows strictly before each row in ``order``.
+def prefix_sum(df: DataFrame, order: str, value: str, out: str, keys: Sequence[str] = (),
+               descending: bool = False, blocks: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows before each row, in ``order``, within its ``keys`` group.
 
-    ``order`` must be unique. Rows are range-partitioned into ordered blocks;
-    each block is summed on its own, a window over the block totals (one row
-    per block) gives each block's offset, and a window inside each block adds
-    the running sum. The blocked table is checkpointed so its block numbers
-    stay fixed if a task is re-run.
+    ``order`` must be unique within a group. Rows are range-partitioned on
+    (keys, order) into ordered blocks, so a group holding many rows spans
+    several blocks. Each block is summed per group; a window over those block
+    totals (at most one row per block for a group) gives every block its
+    offset, and a window inside each block and group adds the running sum. The
+    blocked table is checkpointed so its block numbers stay fixed if a task is
+    re-run.
     """
     spark = df.sparkSession
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    o = F.col(order).desc() if descending else F.col(order).asc()
     blocked = cut_lineage(
-        df.repartitionByRange(blocks, order).withColumn("_block", F.spark_partition_id())
-    )
-    totals = blocked.groupBy("_block").agg(F.sum(value).alias("_total"))
-    offsets = totals.select(
-        "_block",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        df.repartitionByRange(blocks, *[F.col(k) for k in keys], o).withColumn("_block", F.spark_partition_id())
     )
-    inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    if not keys:
+        # One row per block: a table whose size is the block count.
+        offsets = F.broadcast(offsets)
+    inside = Window.partitionBy("_block", *keys).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
     running = blocked.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return (
-        running.join(F.broadcast(offsets), "_block")
+        running.join(offsets, [*keys, "_block"])
         .withColumn(out, F.col("_offset") + F.col("_inside"))
         .drop("_block", "_offset", "_inside")
     )
@@ -73,8 +78,9 @@ def adjacent_runs(triples: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     starts = joined.withColumn("_new", F.col("_pieces") - F.col("_joined"))
     before = prefix_sum(starts.select(a, "_new", "_joined"), a, "_new", "_runs_before")
     base = before.select(a, (F.col("_runs_before") - F.col("_joined")).alias("_base"))
-    within = Window.partitionBy(a).orderBy(b)
-    piece_ids = pieces.join(base, a).select(
-        a, b, (F.col("_base") + F.row_number().over(within)).cast("long").alias("run_id")
+    # A piece's place among the b values of its a, without one task per a.
+    placed = prefix_sum(pieces.withColumn("_one", F.lit(1)), b, "_one", "_place", keys=[a])
+    piece_ids = placed.join(base, a).select(
+        a, b, (F.col("_base") + F.col("_place") + 1).cast("long").alias("run_id")
     )
     return triples.join(piece_ids, [a, b])

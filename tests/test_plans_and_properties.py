@@ -160,3 +160,18 @@ def test_a_station_with_most_readings_is_split_by_the_skew_join(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_grouped_prefix_sum_and_ranks_in_a_hot_group(spark):
+    from linework.operators.ranking import competition_rank
+
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.randint(0, 3000))) for _ in range(6000)] + [("cold", float(i % 7)) for i in range(40)]
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v double, id int")
+    got = _with_partitions(spark, 5, lambda: {r.id: r.rank for r in competition_rank(df, ["g"], "v").collect()})
+    for i, (g, v) in enumerate(rows):
+        assert got[i] == 1 + sum(1 for g2, v2 in rows if g2 == g and v2 > v)
+
+    sums = spark.createDataFrame([(k, i, i) for k in ("x", "y") for i in range(300)], "k string, o int, v int")
+    out = _with_partitions(spark, 4, lambda: {(r.k, r.o): r.s for r in prefix_sum(sums, "o", "v", "s", keys=["k"]).collect()})
+    assert all(out[(k, i)] == i * (i - 1) // 2 for k in ("x", "y") for i in range(300))
