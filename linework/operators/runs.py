@@ -41,12 +41,12 @@ def prefix_sum(df: DataFrame, order: str, value: str, out: str, keys: Sequence[s
     blocked table is checkpointed so its block numbers stay fixed if a task is
     re-run.
     """
-    spark = df.sparkSession
-    blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     o = F.col(order).desc() if descending else F.col(order).asc()
-    blocked = cut_lineage(
-        df.repartitionByRange(blocks, *[F.col(k) for k in keys], o).withColumn("_block", F.spark_partition_id())
-    )
+    cols = [*[F.col(k) for k in keys], o]
+    # Without a fixed count, adaptive execution merges neighbouring ranges of
+    # a small input into fewer blocks; merged ranges stay in order.
+    ranged = df.repartitionByRange(blocks, *cols) if blocks else df.repartitionByRange(*cols)
+    blocked = cut_lineage(ranged.withColumn("_block", F.spark_partition_id()))
     totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))

@@ -54,12 +54,17 @@ def test_aggregates_and_top_n_reduce_before_the_shuffle(spark, sf):
 
 
 def _with_partitions(spark, n, fn):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    """Run ``fn`` with ``n`` shuffle partitions that adaptive execution may not merge,
+    so range-partitioned steps really split into ``n`` blocks."""
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], str(n))
+    spark.conf.set(keys[1], "false")
     try:
         return fn()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
 
 
 def test_runs_do_not_depend_on_the_partition_count_even_with_a_hot_key(spark):
