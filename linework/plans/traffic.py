@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.ranking import top_n
@@ -62,13 +62,14 @@ def site_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_counts(log: DataFrame) -> DataFrame:
     """Requests and bytes per HTTP status, with each status's share of all requests.
 
-    The share's denominator is a window over the aggregated rows (one per
-    status code), never over the requests themselves.
+    The share's denominator is a scalar subquery over the aggregated rows (one
+    per status code); it runs once and reaches every task as a constant.
     """
     per = parse_requests(log).groupBy("status").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("up").alias("up"), F.sum("down").alias("down")
     )
-    return per.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy()))
+    total = per.select(F.sum("requests")).scalar()
+    return per.withColumn("share", F.col("requests") / total)
 
 
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
