@@ -28,8 +28,14 @@ BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_snapshots"
 
 
-def write_batch(table_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts the changed keys of one micro-batch."""
+def write_batch(table_path: str, keys: Sequence[str] = (), snapshot_every: int | None = None
+                ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts the changed keys of one micro-batch.
+
+    With ``snapshot_every``, every that many batches the table is also frozen
+    into a snapshot after the batch is written, so reads stay bounded while
+    the stream runs.
+    """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         (
@@ -39,22 +45,26 @@ def write_batch(table_path: str) -> Callable[[DataFrame, int], None]:
             .partitionBy(BATCH_COLUMN)
             .parquet(table_path)
         )
+        if snapshot_every and keys and (batch_id + 1) % snapshot_every == 0:
+            snapshot_totals(changed.sparkSession, table_path, keys)
 
     return upsert
 
 
 def run_keyed_totals(stream: DataFrame, keys: Sequence[Column], totals: Sequence[Column], table_path: str,
-                     checkpoint_path: str, once: bool = True) -> None:
+                     checkpoint_path: str, once: bool = True, snapshot_every: int | None = 100) -> None:
     """Run the streaming aggregate into ``table_path``.
 
     With ``once`` the query processes everything available now (in as many
     micro-batches as the source's rate limits make) and stops; otherwise it
-    keeps running until stopped.
+    keeps running until stopped. Every ``snapshot_every`` batches the table is
+    frozen into a snapshot (see ``snapshot_totals``).
     """
     agg = stream.groupBy(*keys).agg(*totals)
+    key_names = [k for k in agg.columns[: len(keys)]]
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(write_batch(table_path))
+        .foreachBatch(write_batch(table_path, key_names, snapshot_every))
         .option("checkpointLocation", checkpoint_path)
     )
     if once:

@@ -173,3 +173,24 @@ def test_snapshots_leave_the_current_totals_unchanged(spark, tmp_dir):
     assert after == {"a": 14, "b": 22, "c": 4}
     assert snapshot_totals(spark, table, ["phone"]) == 2
     assert {r.phone: r.total for r in jobs.phone_totals_table(spark, table).collect()} == after
+
+
+def test_streaming_takes_snapshots_as_it_goes(spark, tmp_dir):
+    from linework.plans.traffic import phone_totals
+    from linework.sources.feeds import traffic_volumes
+    from linework.streaming.keyed_totals import SNAPSHOTS, run_keyed_totals
+
+    source = os.path.join(tmp_dir, "in")
+    # Made-up log lines, one file per batch.
+    batches = [[f"{i} p{i % 3} 1.1.1.1 {i} 1 200", f"{i} p{(i + 1) % 3} 1.1.1.1 2 {i} 200"] for i in range(5)]
+    _write_batches(spark, source, batches)
+    table, ck = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "ck")
+    stream = spark.readStream.schema("line string, source_file string").option("maxFilesPerTrigger", 1) \
+        .parquet(source + "/*")
+    run_keyed_totals(traffic_volumes(stream), [F.col("phone")], [F.sum("up").alias("up"), F.sum("down").alias("down")],
+                     table, ck, snapshot_every=2)
+    snaps = sorted(os.listdir(os.path.join(table, SNAPSHOTS)))
+    assert [s for s in snaps if s.startswith("upto=")] == ["upto=1", "upto=3"]
+    got = sorted(map(tuple, jobs.phone_totals_table(spark, table).collect()))
+    want = sorted(map(tuple, phone_totals(spark.read.parquet(source + "/*")).collect()))
+    assert got == want
