@@ -45,12 +45,18 @@ def top_phones_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_totals(log: DataFrame) -> DataFrame:
     """Per site named on a fitting line: requests, distinct phones, bytes and error share."""
     requests = parse_requests(log).filter(F.col("site").isNotNull())
-    return requests.groupBy("site").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("phone").alias("phones"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
-        (F.count_if(F.col("status") >= 400) / F.count(F.lit(1))).alias("error_share"),
+    # Two plain aggregations (per site and phone, then per site) count distinct
+    # phones without expanding every row into copies for each aggregate kind.
+    per_phone = requests.groupBy("site", "phone").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("up").alias("_up"), F.sum("down").alias("_down"),
+        F.count_if(F.col("status") >= 400).alias("_err"),
+    )
+    return per_phone.groupBy("site").agg(
+        F.sum("_n").alias("requests"),
+        F.count(F.lit(1)).alias("phones"),
+        F.sum("_up").alias("up"),
+        F.sum("_down").alias("down"),
+        (F.sum("_err") / F.sum("_n")).alias("error_share"),
     )
 
 

@@ -57,7 +57,8 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_frequency(lines: DataFrame) -> DataFrame:
     """Per non-empty whitespace token: occurrences and distinct files."""
     words = words_of(lines, WHITESPACE, keep_empty=False)
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file_name").alias("files"))
+    per_file = words.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    return per_file.groupBy("word").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("files"))
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,23 +45,32 @@ def feed_readings(classified: DataFrame) -> DataFrame:
 # --- traffic log: seq, phone, ip, [site], up, down, status, separated by whitespace runs
 
 
+def _has_volumes(fields):
+    """Whether a field array has at least 3 fields with integer up and down counts."""
+    return (
+        (F.size(fields) >= 3)
+        & integer_of(F.element_at(fields, -3), "bigint").isNotNull()
+        & integer_of(F.element_at(fields, -2), "bigint").isNotNull()
+    )
+
+
 def traffic_volumes(log: DataFrame) -> DataFrame:
     """(phone, up, down) of each line that carries both byte counts.
 
     The phone is the second field; up and down are counted from the end of
     the line (third and second from last), so an optional middle field does
     not move them. Lines with fewer than 3 fields or non-integer counts drop.
+    The split is its own projection and the check a lambda over the split
+    fields, so each line is split once for the check and once for the values.
     """
-    # The split is its own projection so it runs once per line, not once per use.
     fields = F.col("_fields")
-    n = F.size(fields)
-    ok = n >= 3
-    parsed = log.select(trimmed_fields(F.col("line")).alias("_fields")).select(
-        F.when(ok, fields.getItem(1)).alias("phone"),
-        F.when(ok, integer_of(F.element_at(fields, -3), "bigint")).alias("up"),
-        F.when(ok, integer_of(F.element_at(fields, -2), "bigint")).alias("down"),
+    split = log.select(trimmed_fields(F.col("line")).alias("_fields"))
+    kept = split.filter(F.exists(F.array(fields), _has_volumes))
+    return kept.select(
+        fields.getItem(1).alias("phone"),
+        integer_of(F.element_at(fields, -3), "bigint").alias("up"),
+        integer_of(F.element_at(fields, -2), "bigint").alias("down"),
     )
-    return parsed.filter(F.col("up").isNotNull() & F.col("down").isNotNull())
 
 
 def _request_columns(log: DataFrame) -> DataFrame:
@@ -84,16 +93,25 @@ def _request_columns(log: DataFrame) -> DataFrame:
     )
 
 
-def _fits():
+def _fields_fit(fields):
+    """Whether a field array has the request layout: 6 or 7 fields, numeric seq, up, down, 3-digit status."""
+    n = F.size(fields)
     return (
-        F.col("_n").isin(6, 7)
-        & F.col("seq").isNotNull()
-        & F.col("up").isNotNull()
-        & F.col("down").isNotNull()
-        & F.col("status").isNotNull()
+        n.isin(6, 7)
+        & digits_of(fields.getItem(0)).isNotNull()
+        & digits_of(F.element_at(fields, -3)).isNotNull()
+        & digits_of(F.element_at(fields, -2)).isNotNull()
+        & F.element_at(fields, -1).rlike(r"^[0-9]{3}\z")
     )
 
 
+def _fits():
+    # The check runs inside a lambda that receives the field array once. A
+    # filter on the parsed columns would be pushed below the projection with
+    # the split inlined into every condition, splitting each line many times.
+    return F.exists(F.array(F.col("_fields")), _fields_fit)
+
+
 def parse_requests(log: DataFrame) -> DataFrame:
     """Typed requests: lines of 6 fields (no site) or 7 (with site) with numeric values."""
     df = _request_columns(log)
