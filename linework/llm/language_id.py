@@ -46,7 +46,7 @@ class LanguageModel:
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """Bits that each whole text takes under each language (rows by languages)."""
         raw, offsets = utf8_buffer(column)
-        a = len(np.unique(self.symbol))
+        a = self.bits.shape[1]
         total = np.zeros((len(column), len(self.languages)))
         ids = self.symbol[raw].astype(np.int32)
         row_start = np.zeros(len(raw) + 1, dtype=bool)
@@ -85,12 +85,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
     which = np.searchsorted(languages, rows["label"].to_numpy(str)) if n_lang else np.zeros(0, np.int64)
     parts = np.stack([(key >> s) & 255 for s in (24, 16, 8, 0)], axis=1)
-    symbol = np.zeros(256, dtype=np.uint8)
-    used = [b for b in np.unique(parts) if b]
-    # Every byte that occurs gets a number of its own while 8 bits suffice; 0 stands for all others.
-    symbol[used[:255]] = np.arange(1, min(len(used), 255) + 1)
-    a = int(symbol.max()) + 1
-    s = symbol[parts].astype(np.int64)
+    used = [b for b in np.unique(parts) if b][:254]
+    # 0 stands before the start of a text; every byte that occurs has a number of its own, all others share the last.
+    symbol = np.full(256, len(used) + 1, dtype=np.uint8)
+    symbol[used] = np.arange(1, len(used) + 1)
+    a = len(used) + 2
+    s = np.where(parts == 0, 0, symbol[parts]).astype(np.int64)
     bits = np.full((1, a, n_lang), 8.0)
 
     def extend(parent_bits: np.ndarray, context: np.ndarray, parent: np.ndarray, size: int) -> np.ndarray:

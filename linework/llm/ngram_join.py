@@ -12,8 +12,8 @@ more than one fragment of two sets, however long the texts are.
 
 Copies count as one set. In a large group of near copies most sets share their
 prefixes, so comparing all pairs is out of the question. Each prefix n-gram
-first compares its sets with a single leader, which already connects most of
-the group. What remains are pairs between sets that are still in different
+first compares its sets with a few leaders, which already connects most of the
+group. What remains are pairs between sets that are still in different
 groups. These are all compared, after a check that cannot lose a link: each set
 has a bit vector of parities, and two vectors never differ in more bits than
 the sets do in n-grams.
@@ -27,7 +27,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -40,8 +39,8 @@ from linework.sources.tables import read_table
 SIMILAR_PERCENT = 85
 NGRAM_WORDS = 4
 FRAGMENTS = 4
-#: Leaders that each prefix n-gram tries before the remaining pairs are compared.
-LEADER_ROUNDS = 3
+#: Leaders that the sets of each prefix n-gram are compared with before the remaining pairs are.
+LEADERS = 3
 #: Numbers of counters for n-gram frequencies, and of bits to recognise sets with candidates; both only save work.
 _BUCKET_BITS, _FILTER_BITS = 18, 26
 _CODE_BYTES = 6
@@ -125,8 +124,9 @@ def describe_sets(docs: DataFrame, order: GlobalOrder, doc_id: str, text: str) -
 def cut_sets(docs: DataFrame, order: GlobalOrder, text: str, wanted: DataFrame) -> DataFrame:
     """The sets of all ``wanted`` nodes (and perhaps a few more), cut into fragments: ``node``, ``parts``.
 
-    Sets are made from the texts again instead of being stored for every
-    document. A bit map of the wanted nodes keeps most others out of the shuffle.
+    Few documents have a near copy, so sets are made from the texts again instead
+    of being stored for all. A bit map of the wanted nodes keeps most others out
+    of the shuffle.
     """
     spot = F.shiftrightunsigned("node", 64 - _FILTER_BITS)
     words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - _FILTER_BITS}) & 63 as int))").alias("bit"))
@@ -158,8 +158,10 @@ def _codes(data: bytes) -> np.ndarray:
     return out.view(np.int64).ravel()
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, docs: DataFrame, order: GlobalOrder, text: str) -> DataFrame:
     """Those ``pairs`` (``a``, ``b`` and their set sizes) that reach the threshold, by summed partial overlaps."""
+    percent = order.percent
+    sets = cut_sets(docs, order, text, pairs.select(F.explode(F.array("a", "b")).alias("node")))
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,7 +184,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT,
-                   fragments: int = FRAGMENTS, leader_rounds: int = LEADER_ROUNDS) -> DataFrame:
+                   fragments: int = FRAGMENTS, leaders: int = LEADERS) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` (size of its n-gram set) and ``component_id`` (smallest id in its group).
 
     A text with fewer than ``words`` words has one n-gram, all of it. Null and
@@ -202,28 +204,26 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries = described.where("node is not null").select(F.explode("prefix").alias("rank"), "node")
     shared = entries.groupBy("rank").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("rank")
     postings = stored(entries.join(shared, "rank").distinct(), "postings")
-    candidates = postings.select("node").distinct()
-    info = stored(described.select("node", "n", *_PARITIES).join(candidates, "node").dropDuplicates(["node"]), "info")
-    sets = cut_sets(docs, order, text, candidates).persist(StorageLevel.DISK_ONLY)
-    grouped = postings.withColumn("component", F.col("node"))
-    links, labels = None, None
-    for step in range(leader_rounds + 1):
-        open_ranks = grouped.groupBy("rank").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "component")).alias("leader"),
-            F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        if step < leader_rounds:
-            pairs = grouped.join(open_ranks, "rank").where("component != leader.component").select(
-                F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-            pairs = pairs.join(info.alias("p"), F.col("a") == F.col("p.node")).join(info.alias("q"), F.col("b") == F.col("q.node")).where(_may_link("p", "q", percent)).select("a", "b", F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b"))
-        else:
-            rest = grouped.join(open_ranks.select("rank"), "rank").join(info, "node")
-            pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent)).select(
-                F.col("p.node").alias("a"), F.col("q.node").alias("b"), F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b")).distinct()
-        found = stored(linked_pairs(pairs, sets, percent), f"links{step}")
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links, "a", "b")
-        grouped = stored(postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), f"grouped{step}") if step < leader_rounds else None
-    sets.unpersist()
+    info = described.where("node is not null").select("node", "n", *_PARITIES).dropDuplicates(["node"])
+
+    chosen = F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(leaders)])
+    led = postings.join(postings.groupBy("rank").agg(chosen.alias("leaders")), "rank").select("node", F.explode("leaders").alias("leader"))
+    pairs = led.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    pairs = pairs.join(info.alias("p"), F.col("a") == F.col("p.node")).join(info.alias("q"), F.col("b") == F.col("q.node")).where(_may_link("p", "q", percent))
+    pairs = stored(pairs.select("a", "b", F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b")), "led")
+    links = stored(linked_pairs(pairs, docs, order, text), "led-links")
+
+    labels = connected_components(links, "a", "b")
+    grouped = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = grouped.groupBy("rank").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("rank")
+    rest = grouped.join(apart, "rank").join(info, "node")
+    pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent))
+    pairs = stored(pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b")).distinct(), "rest")
+    more = stored(linked_pairs(pairs, docs, order, text), "rest-links")
+    # Groups found so far shrink to stars, so only the new links make further rounds.
+    stars = labels.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    labels = connected_components(stars.unionByName(more), "a", "b")
+
     placed = described.select("id", "n", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return placed.join(least, "component", "left").select(
@@ -244,4 +244,5 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     groups = similar_groups(docs, doc_id, text, words, percent)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
     rows = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
-    return rows.withColumn("_text", F.xxhash64(text)).dropDuplicates([doc_id, "_text"]).drop("_text")
+    digest = "_text_digest" + "_" * max(map(len, docs.columns))
+    return rows.withColumn(digest, F.xxhash64(text)).dropDuplicates([doc_id, digest]).drop(digest)

@@ -36,10 +36,12 @@ TOXIC_FROM = 0.7
 #: Labelled texts that the word shares are learned from, and words kept; both bound the classifier.
 MAX_LABELLED = 60_000
 MAX_WORDS = 200_000
-MIN_CONTEXTS = 4
+MIN_CONTEXTS = 5
 #: Log odds of texts without a known word.
 UNKNOWN = -1.0
-PRIOR_CONTEXTS = 4.0
+#: Log odds from which a second word counts as further evidence.
+CLEAR = 1.8
+PRIOR_CONTEXTS = 1.0
 REMEMBERED_WORDS = 300_000
 
 #: What a sign or digit may stand for.
@@ -186,7 +188,9 @@ class _Odds(dict):
         return found
 
     def strongest(self, text: str) -> float:
-        return max(map(self.__getitem__, set(stretches(text))), default=UNKNOWN)
+        """The log odds of the text's strongest word, and what the second one's exceed ``CLEAR`` by."""
+        found = sorted([x for x in map(self.__getitem__, set(stretches(text))) if x > UNKNOWN])[-2:]
+        return found[-1] + max(0.0, found[0] - CLEAR) * (len(found) == 2) if found else UNKNOWN
 
 
 def fit_toxicity(labelled: DataFrame, characters: CharacterModel, text: str = "text", label: str = "toxic",
