@@ -35,7 +35,7 @@ from linework.sources.feeds import (
     scan_small_files,
     unparsable_requests,
 )
-from linework.sources.flights import flight_records, read_flights
+from linework.sources.flights import flight_records, flight_text_lines, misshapen_lines, read_flights
 from linework.sources.payroll import DEPARTMENT_SCHEMA, EMPLOYEE_SCHEMA, read_payroll
 from linework.sources.weather import parse_observations, unparsable_observations
 
@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def _records(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return flight_records(read_flights(spark, path, "csv" if fmt == "text" else fmt))
+    return flight_records(read_flights(spark, path, fmt))
 
 
 # ---------------------------------------------------------------- flights
@@ -60,6 +60,13 @@ def export_flight_summary(spark: SparkSession, input_path: str, output_path: str
     write_line_column(fl.flight_summary_of(_records(spark, input_path, fmt)), output_path)
 
 
+def _with_misshapen(rejected: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Rejected records, and for raw text the lines that are no records, with their text in ``line``."""
+    if fmt != "text":
+        return rejected
+    return rejected.unionByName(misshapen_lines(rejected.sparkSession, path), allowMissingColumns=True)
+
+
 def export_delayed_flights(spark: SparkSession, input_path: str, output_path: str, min_delay: int = 1,
                            fmt: str = "parquet", as_written: bool = False) -> None:
     """Summary lines of delayed flights with their tag; ``as_written`` tests the original columns."""
@@ -75,10 +82,15 @@ def export_punctuality_report(spark: SparkSession, input_path: str, output_path:
 
 
 def split_by_month(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str,
-                   fmt: str = "parquet", files_per_month: int | None = 1) -> None:
-    """Original lines in folders ``month=<m>``; records with a bad month go to the quarantine."""
+                   fmt: str = "parquet") -> None:
+    """Original lines in folders ``month=<m>``; records or raw lines without a valid month go to the quarantine."""
+    if fmt == "text":
+        lines = fl.lines_by_month(flight_text_lines(spark, input_path))
+        write_lines_by_partition(lines.filter("month IS NOT NULL"), output_path, "month")
+        lines.filter("month IS NULL").write.mode("errorifexists").parquet(quarantine_path)
+        return
     records = _records(spark, input_path, fmt)
-    write_lines_by_partition(fl.flights_by_month_of(records), output_path, "month", files_per_value=files_per_month)
+    write_lines_by_partition(fl.flights_by_month_of(records), output_path, "month")
     fl.flights_with_bad_month(records).write.mode("errorifexists").parquet(quarantine_path)
 
 
@@ -105,7 +117,7 @@ def load_flights(spark: SparkSession, input_path: str, output_path: str, quarant
     """Typed flights partitioned by year and month; undated records, with their raw fields, to the quarantine."""
     records = _records(spark, input_path, fmt)
     write_table(fl.typed_flights(records), output_path, partition_by=("year", "month"))
-    fl.undated_flights(records).write.mode("errorifexists").parquet(quarantine_path)
+    _with_misshapen(fl.undated_flights(records), input_path, fmt).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def upsert_deliveries(spark: SparkSession, input_path: str, table_path: str, fmt: str = "parquet") -> int:
@@ -118,7 +130,7 @@ def upsert_deliveries(spark: SparkSession, input_path: str, table_path: str, fmt
     version complete. Re-running a failed merge rewrites the same version.
     """
     version = current_delivery_version(spark, table_path)
-    new = read_flights(spark, input_path, "csv" if fmt == "text" else fmt)
+    new = read_flights(spark, input_path, fmt)
     if version is None:
         existing = fl.delivery_groups(flight_records(new).limit(0))
         applied = new.select("source_file").limit(0)

@@ -1,22 +1,10 @@
 """Run numbering over a total order, without funnelling all rows into one task.
 
-Rows are ordered by (a, b, c). A run is a maximal stretch of consecutive rows
-with equal ``b``, and a run continues across a change of ``a``. Instead of a
-``lag`` over one unpartitioned window, the job works on summaries:
-
-1. Count rows per distinct (a, b): inside one ``a`` equal ``b`` values are
-   adjacent, so each distinct (a, b) is one run piece.
-2. Summarise each ``a`` by its smallest ``b`` (first piece), largest ``b``
-   (last piece) and number of pieces.
-3. ``a`` continues the previous run when its first ``b`` equals the last
-   ``b`` of the previous ``a``. A prefix sum of ``pieces - joined`` over
-   ``a`` gives the number of runs that started before each ``a``.
-4. A piece's run id is that offset plus its position among the ``b`` of
-   its ``a``; rows take the id of their piece.
-
-The prefix sums are computed in two levels over range-partitioned blocks
-(see ``prefix_sum``), so no step needs one task to see every distinct ``a``,
-or every ``b`` of one ``a``.
+Rows are ordered by (a, b). A run is a maximal stretch of consecutive rows with
+equal ``b``, and a run continues across a change of ``a``. Rows are range
+partitioned once into ordered blocks. Runs are numbered inside each block, and
+a table with one row per block says how many runs lie before it and whether its
+first run continues the last one of the block before.
 """
 
 from __future__ import annotations
@@ -63,24 +51,24 @@ def prefix_sum(df: DataFrame, order: str, value: str, out: str, keys: Sequence[s
 
 
 def adjacent_runs(triples: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Add ``run_id`` (1, 2, ...) to each row; see the module notes for the plan."""
-    pieces = triples.groupBy(a, b).agg(F.count(F.lit(1)).alias("_rows"))
-    per_a = pieces.groupBy(a).agg(
-        F.min(b).alias("_lo"), F.max(b).alias("_hi"), F.count(F.lit(1)).alias("_pieces")
-    )
-    # Whether `a` continues the run of the previous `a` needs that neighbour's
-    # last `b`; a self-join on the rank of `a` finds it without a global lag.
-    ranked = prefix_sum(per_a.withColumn("_one", F.lit(1)), a, "_one", "_pos")
-    prev = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col("_hi").alias("_prev_hi"))
-    joined = ranked.join(prev, "_pos", "left").withColumn(
-        "_joined", F.coalesce((F.col("_lo") == F.col("_prev_hi")).cast("long"), F.lit(0))
-    )
-    starts = joined.withColumn("_new", F.col("_pieces") - F.col("_joined"))
-    before = prefix_sum(starts.select(a, "_new", "_joined"), a, "_new", "_runs_before")
-    base = before.select(a, (F.col("_runs_before") - F.col("_joined")).alias("_base"))
-    # A piece's place among the b values of its a, without one task per a.
-    placed = prefix_sum(pieces.withColumn("_one", F.lit(1)), b, "_one", "_place", keys=[a])
-    piece_ids = placed.join(base, a).select(
-        a, b, (F.col("_base") + F.col("_place") + 1).cast("long").alias("run_id")
-    )
-    return triples.join(piece_ids, [a, b])
+    """Add ``run_id`` (1, 2, ...) and ``starts_run`` (true for the first row of a run); see the module notes for the plan."""
+    # The other columns let the bounds split a pair (a, b) that holds many rows.
+    rest = [c for c in triples.columns if c not in (a, b)]
+    blocked = cut_lineage(triples.repartitionByRange(a, b, *rest).withColumn("_block", F.spark_partition_id()))
+    order = Window.partitionBy("_block").orderBy(a, b, *rest)
+    head = F.row_number().over(order) == 1
+    starts = ~F.lag(b).over(order).eqNullSafe(F.col(b)) & ~head
+    numbered = blocked.withColumn("_starts", starts.cast("long")).withColumn("_head", head).withColumn(
+        "_inside", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    place = F.struct(a, b)
+    starts_inside = numbered.groupBy("_block").agg(
+        F.min(place)[b].alias("_first"), F.max(place)[b].alias("_last"), F.sum("_starts").alias("_more"))
+    # One row per block from here on: a table whose size is the block count.
+    blocks = Window.orderBy("_block")
+    joined = F.lag("_last").over(blocks).eqNullSafe(F.col("_first")) & (F.row_number().over(blocks) > 1)
+    begun = starts_inside.withColumn("_new", 1 - joined.cast("long"))
+    before = F.coalesce(F.sum(F.col("_new") + F.col("_more")).over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = begun.select("_block", (before + F.col("_new")).alias("_base"), "_new")
+    return numbered.join(F.broadcast(offsets), "_block").select(
+        *triples.columns, (F.col("_base") + F.col("_inside")).cast("long").alias("run_id"),
+        ((F.col("_starts") == 1) | (F.col("_head") & (F.col("_new") == 1))).alias("starts_run"))

@@ -25,8 +25,10 @@ MAX_LG_K = 21
 
 def lg_k_for(relative_error: float, sigmas: float = 5.0) -> int:
     """Smallest sketch size whose error stays within ``relative_error`` at ``sigmas`` standard errors."""
-    k = (1.04 * sigmas / relative_error) ** 2
-    return min(MAX_LG_K, max(4, math.ceil(math.log2(k))))
+    lg_k = max(4, math.ceil(2 * math.log2(1.04 * sigmas / relative_error)))
+    if lg_k > MAX_LG_K:
+        raise ValueError(f"no sketch keeps a relative error of {relative_error} at {sigmas} standard errors")
+    return lg_k
 
 
 def approx_distinct(c: Column | str, relative_error: float = 0.05) -> Column:

@@ -22,7 +22,7 @@ from linework.functions import (
 )
 from linework.operators.ranking import tie_spreader, top_n, top_n_per_group
 from linework.operators.sketches import approx_distinct, approx_quantiles
-from linework.sources.flights import FLIGHT_FIELDS, flight_line, flight_records
+from linework.sources.flights import FLIGHT_FIELDS, HEADER_YEAR, flight_line, flight_records
 from linework.sources.tables import read_table
 
 # Tail numbers that do not identify an aircraft.
@@ -576,7 +576,7 @@ def with_lateness(groups: DataFrame) -> DataFrame:
     fm = F.regexp_extract("first_file", r"ontime_([0-9]+)_([0-9]+)", 2).try_cast("int")
     y, m = integer_of("year"), integer_of("month")
     late = (fy > y) | ((fy == y) & (fm > m))
-    return groups.withColumn("late", F.coalesce(late, F.lit(False)))
+    return groups.withColumn("late", F.coalesce(late & y.isNotNull() & m.isNotNull(), F.lit(False)))
 
 
 def flight_delivery_dedup_of(records: DataFrame) -> DataFrame:
@@ -589,6 +589,22 @@ def flight_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_delivery_dedup_of(_flights(spark, data_dir))
 
 
+def lines_by_month(lines: DataFrame) -> DataFrame:
+    """Raw on-time lines, unchanged, with the calendar month their second field names; null if it names none.
+
+    Lines that start with ``Year`` are headers and left out. Only the month
+    decides: lines with missing or surplus fields are kept like all others.
+    """
+    month = integer_of(F.get(F.split("line", ",", -1), F.lit(1)))
+    records = lines.filter(~F.coalesce(F.startswith("line", F.lit(HEADER_YEAR)), F.lit(False)))
+    return records.select(F.when(month.between(1, 12), month).cast("int").alias("month"), "source_file", "line")
+
+
+def flight_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line of the raw on-time files with its month."""
+    return lines_by_month(read_table(spark, data_dir, "flight_lines"))
+
+
 def merge_deliveries(existing: DataFrame, applied_files: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of delivered rows into a dedup table.
 
@@ -954,7 +970,7 @@ FLIGHT_DELIVERY_DEDUP_SQL = f"""
 WITH {_RECORDS},
 g AS (SELECT {_FIELD_LIST}, count(*) AS deliveries, min(source_file) AS first_file
       FROM records GROUP BY ALL)
-SELECT *, coalesce(
+SELECT *, {_int_sql('year')} IS NOT NULL AND {_int_sql('month')} IS NOT NULL AND coalesce(
     TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 1) AS INTEGER) > {_int_sql('year')}
     OR (TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 1) AS INTEGER) = {_int_sql('year')}
         AND TRY_CAST(regexp_extract(first_file, 'ontime_([0-9]+)_([0-9]+)', 2) AS INTEGER) > {_int_sql('month')}),
@@ -962,6 +978,13 @@ SELECT *, coalesce(
 FROM g
 """
 
+FLIGHT_LINES_BY_MONTH_SQL = """
+WITH m AS (SELECT source_file, line, string_split(line, ',')[2] AS m FROM flight_lines WHERE line IS NULL OR NOT starts_with(line, 'Year'))
+SELECT CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') AND TRY_CAST(m AS BIGINT) BETWEEN 1 AND 12 THEN CAST(m AS INTEGER) END AS month,
+       source_file, line
+FROM m
+"""
+
 ARRIVAL_DELAY_FIT_PER_CARRIER_SQL = f"""
 WITH {_RECORDS},
 r AS (SELECT unique_carrier, CAST({_int_sql('dep_delay', 'BIGINT')} AS DOUBLE) AS x,

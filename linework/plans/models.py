@@ -11,6 +11,8 @@ partition count.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -48,7 +50,7 @@ def scheduled_flights(records: DataFrame) -> DataFrame:
     )
 
 
-def train_cancellation_model(flights: DataFrame, reg_param: float = 0.01, max_iter: int = 50,
+def train_cancellation_model(flights: DataFrame, reg_param: float = 0.01, max_iter: int = 300,
                              num_features: int = 1 << 18) -> PipelineModel:
     """Fit the pipeline on the training part of the scheduled flights."""
     train = scheduled_flights(flight_records(flights)).filter(~F.col("held_out"))
@@ -58,7 +60,10 @@ def train_cancellation_model(flights: DataFrame, reg_param: float = 0.01, max_it
     # tiny deviation and let single routes dominate the fit.
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                             standardization=False)
-    return Pipeline(stages=[hasher, lr]).fit(train)
+    model = Pipeline(stages=[hasher, lr]).fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        warnings.warn(f"the cancellation model has not converged after {max_iter} iterations", stacklevel=2)
+    return model
 
 
 def score_flights(model: PipelineModel, flights: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def _routes(records: DataFrame) -> DataFrame:
     return records.filter(F.col("origin").isNotNull() & F.col("dest").isNotNull())
 
 
+def _airports(records: DataFrame) -> DataFrame:
+    """Every airport named as origin or destination, also beside a missing partner."""
+    origins = records.select(F.col("origin").alias("airport")).distinct()
+    return origins.union(records.select("dest").distinct()).distinct().filter(F.col("airport").isNotNull())
+
+
 def reachable_airports(records: DataFrame) -> DataFrame:
     """Airports reachable from the busiest origin over flown routes, with the fewest legs."""
     busiest = records.filter(F.col("origin").isNotNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("_n"))
@@ -41,7 +47,8 @@ def airport_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_components(records: DataFrame) -> DataFrame:
     """Each airport's undirected component, named by its smallest code, and the component size."""
     edges = _routes(records).select("origin", "dest").distinct()
-    labels = connected_components(edges, src="origin", dst="dest", node="airport", component="component")
+    linked = connected_components(edges, src="origin", dst="dest", node="airport", component="component")
+    labels = _airports(records).join(linked, "airport", "left").withColumn("component", F.coalesce("component", "airport"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("airport", "component", "size")
 
@@ -54,7 +61,8 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_ranks(records: DataFrame, damping: float = 0.85) -> DataFrame:
     """Damped random-walk importance of each airport, with flights as edge weights."""
     weights = _routes(records).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("weight"))
-    ranks = pagerank(weights, src="origin", dst="dest", weight="weight", damping=damping, node="airport")
+    ranks = pagerank(weights, src="origin", dst="dest", weight="weight", damping=damping, node="airport",
+                     nodes=_airports(records))
     return ranks.select("airport", "rank")
 
 

@@ -43,7 +43,8 @@ def top_earners(employees: DataFrame, departments: DataFrame) -> DataFrame:
 
 def top_earner_per_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each department, its best-paid employee with the department name."""
-    return top_earners(_employees(spark, data_dir), _departments(spark, data_dir))
+    # A repeated record cannot change who earns most, so duplicates stay in.
+    return top_earners(read_table(spark, data_dir, "employees"), _departments(spark, data_dir))
 
 
 def top_n_earners(employees: DataFrame, departments: DataFrame, n: int = 3) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from linework.functions import text_or_missing
 
@@ -24,8 +23,6 @@ FLIGHT_FIELDS = (
     "security_delay", "late_aircraft_delay",
 )
 
-FLIGHT_SCHEMA = StructType([StructField(name, StringType()) for name in FLIGHT_FIELDS])
-
 # The first field of a header line.
 HEADER_YEAR = "Year"
 
@@ -45,22 +42,31 @@ def flight_line() -> Column:
     return F.concat_ws(",", *(text_or_missing(c) for c in FLIGHT_FIELDS))
 
 
+def flight_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of raw on-time files with their fields as delivered: ``line``, ``fields``, ``source_file``."""
+    return spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.split("value", ",", -1).alias("fields"),
+        F.regexp_extract(F.input_file_name(), r"([^/]*)\z", 1).alias("source_file"),
+    )
+
+
 def read_flights(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load on-time records from a Parquet table or from raw CSV text files.
+    """Load on-time records from a Parquet table or from raw text files.
 
-    Raw text is read with a fixed all-text schema: no inference, no quoting,
-    ``NA`` left as text, and ``source_file`` taken from the file name.
+    Raw lines are cut at every comma, without quoting, and all fields stay text:
+    empty ones stay empty and ``NA`` stays ``NA``, so joining them again gives
+    the delivered line. Lines with more or fewer than 29 fields are no records;
+    ``misshapen_lines`` returns them.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
-    if fmt != "csv":
+    if fmt != "text":
         raise ValueError(f"unknown flight input format {fmt!r}")
-    df = (
-        spark.read.schema(FLIGHT_SCHEMA)
-        .option("header", "false")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return df.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]*)\z", 1))
+    lines = flight_text_lines(spark, path).filter(F.size("fields") == len(FLIGHT_FIELDS))
+    return lines.select(*[F.col("fields")[i].alias(name) for i, name in enumerate(FLIGHT_FIELDS)], "source_file")
+
+
+def misshapen_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines that don't have exactly 29 fields, as ``line`` and ``source_file``."""
+    return flight_text_lines(spark, path).filter(F.size("fields") != len(FLIGHT_FIELDS)).select("line", "source_file")

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "flights", "weather_obs", "station_feed", "phone_log", "departments", "employees",
-    "text_lines", "number_lines", "triples",
+    "text_lines", "number_lines", "triples", "flight_lines",
 )
 
 
