@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.quality_rules import SPACE_CHARACTERS, WORD
+from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 RUN_WORDS = 50
@@ -58,7 +59,10 @@ def fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Per document with deletions: ``doc``, the positions of the deleted lines and their words."""
-    lines = line_table(docs, doc_id, text)
+    # Read several times below, so texts are only cut into lines once.
+    folder = scratch_path(docs.sparkSession, "lines")
+    line_table(docs, doc_id, text).write.parquet(folder)
+    lines = docs.sparkSession.read.parquet(folder)
     kept = fingerprints(lines, run_words, gram_words)
     sources = kept.groupBy("gram").agg(F.min(F.struct("doc", "seq")).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
     matches = kept.join(sources, "gram").where(F.struct("doc", "seq") != F.col("source")).select(

@@ -22,6 +22,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.byte_counts import sequence_counts
 from linework.llm.language_id import held_out
+from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -197,34 +199,50 @@ def fit_toxicity(labelled: DataFrame, characters: CharacterModel, text: str = "t
                  max_labelled: int = MAX_LABELLED, max_words: int = MAX_WORDS) -> ToxicityModel:
     """Learn word shares, then a logistic curve from a text's strongest word to its label.
 
-    At most ``max_labelled`` texts, spread evenly by a hash of the text, are
+    About ``max_labelled`` texts at most, chosen by a hash of the text, are
     used. Rows with a null text or label are ignored. Without both labels the
     model gives every text the share of toxic ones.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)").orderBy(F.xxhash64("text"), "text", "label").limit(max_labelled)
-    rows = rows.repartition(max(8, spark.sparkContext.defaultParallelism), F.xxhash64("text"))
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    # Read several times below, so the join that may lie behind it runs only once.
+    folder = scratch_path(spark, "labelled-texts")
+    rows.write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    share = max_labelled / max(rows.count(), 1)
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)))
     shared = spark.sparkContext.broadcast(characters)
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         plain = _Plain(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                found: Counter = Counter()
-                for t, toxic in zip(batch["text"].iloc[at:at + 1000], batch["label"].iloc[at:at + 1000]):
+                found = set()
+                for t in batch["text"].iloc[at:at + 1000]:
                     words = restored_words(t, plain)
                     for before, word in set(zip(["", *words], words)):
-                        found.update([(s, before[:12], toxic) for s in stems(word)])
-                yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["stem", "before", "label", "n"])
-
-    counted = (
-        rows.mapInPandas(contexts, "stem string, before string, label int, n long")
-        .groupBy("stem", "before").agg(F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
-        .groupBy("stem").agg(F.count_if(F.col("clean") == 0).alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= MIN_CONTEXTS).where("toxic > clean")
+                        mark = crc32(before.encode()) & 0xFFFF
+                        found.update([(s, mark) for s in stems(word)])
+                yield pd.DataFrame(list(found), columns=["stem", "before"])
+
+    toxic = (
+        rows.where("label = 1").select("text").mapInPandas(contexts, "stem string, before int").distinct()
+        .groupBy("stem").agg(F.count(F.lit(1)).alias("toxic")).where(F.col("toxic") >= MIN_CONTEXTS)
         .orderBy(F.desc("toxic"), "stem").limit(max_words).toPandas()
     )
+    wanted = spark.sparkContext.broadcast(frozenset(toxic["stem"]))
+
+    def clean_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How many texts hold each of the stems that toxic texts have."""
+        plain, found = _Plain(shared.value), Counter()
+        for batch in batches:
+            for t in batch["text"]:
+                found.update(wanted.value.intersection(chain.from_iterable(map(stems, set(restored_words(t, plain))))))
+        yield pd.DataFrame(list(found.items()), columns=["stem", "n"])
+
+    clean = rows.where("label = 0").select("text").mapInPandas(clean_texts, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("clean")).toPandas()
+    counted = toxic.merge(clean, on="stem", how="left").fillna({"clean": 0})
+    counted = counted[counted["toxic"] > counted["clean"]]
     share = (counted["toxic"] + 0.05 * PRIOR_CONTEXTS) / (counted["toxic"] + counted["clean"] + PRIOR_CONTEXTS)
     odds = dict(zip(counted["stem"], np.log(share / (1 - share)).astype(float)))
     known = spark.sparkContext.broadcast(odds)
@@ -240,17 +258,25 @@ def fit_toxicity(labelled: DataFrame, characters: CharacterModel, text: str = "t
     return ToxicityModel(characters, odds, slope, offset)
 
 
-def _fit_curve(x: np.ndarray, toxic: np.ndarray, n: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Logistic regression on grouped points by Newton's method, with a weak pull towards a slope of one."""
+def _fit_curve(x: np.ndarray, toxic: np.ndarray, n: np.ndarray, steps: int = 100) -> tuple[float, float]:
+    """Logistic regression on grouped points by damped Newton steps, with a weak pull towards a slope of one."""
     design = np.stack([x, np.ones(len(x))], axis=1)
-    w, pull = np.array([1.0, 0.0]), np.array([0.02, 0.001])
+    usual, pull = np.array([1.0, 0.0]), np.array([0.02, 0.001])
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float((n * np.logaddexp(0, z) - toxic * z).sum() + (pull * (w - usual) ** 2).sum() / 2)
+
+    w = usual
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        gradient = design.T @ (toxic - n * p) - pull * (w - np.array([1.0, 0.0]))
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -500, 500)))
+        gradient = design.T @ (toxic - n * p) - pull * (w - usual)
         curve = (design * (n * p * (1 - p))[:, None]).T @ design + np.diag(pull)
         move = np.linalg.solve(curve, gradient)
-        w = w + np.clip(move, -2, 2)
-        if np.abs(move).max() < 1e-9:
+        while loss(w + move) > loss(w) and np.abs(move).max() > 1e-9:
+            move = move / 2
+        w = w + move
+        if np.abs(move).max() <= 1e-9:
             break
     return float(max(w[0], 0.0)), float(w[1])
 
