@@ -40,7 +40,7 @@ SIMILAR_PERCENT = 85
 NGRAM_WORDS = 4
 FRAGMENTS = 4
 #: Leaders that the sets of each prefix n-gram are compared with before the remaining pairs are.
-LEADERS = 3
+LEADERS = 12
 #: Numbers of counters for n-gram frequencies, and of bits to recognise sets with candidates; both only save work.
 _BUCKET_BITS, _FILTER_BITS = 18, 26
 _CODE_BYTES = 6
@@ -206,7 +206,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     postings = stored(entries.join(shared, "rank").distinct(), "postings")
     info = described.where("node is not null").select("node", "n", *_PARITIES).dropDuplicates(["node"])
 
-    chosen = F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(leaders)])
+    # Small groups have fewer leaders than that, so they are not compared twice.
+    chosen = F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(leaders)]))
     led = postings.join(postings.groupBy("rank").agg(chosen.alias("leaders")), "rank").select("node", F.explode("leaders").alias("leader"))
     pairs = led.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = pairs.join(info.alias("p"), F.col("a") == F.col("p.node")).join(info.alias("q"), F.col("b") == F.col("q.node")).where(_may_link("p", "q", percent))
