@@ -42,28 +42,33 @@ def line_table(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(
         i.alias("pos"), F.xxhash64(F.btrim(x, F.lit(SPACE_CHARACTERS))).alias("hash"), F.regexp_count(x, F.lit(WORD)).cast("long").alias("words")))
     rows = docs.where(F.col(text).isNotNull()).select(_document(doc_id, text).alias("doc"), F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("seq", "line"))
-    before = Window.partitionBy("doc").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select("doc", "seq", "line.*").dropDuplicates(["doc", "seq"]).withColumn(
-        "at", F.coalesce(F.sum("words").over(before), F.lit(0))
+    inside = Window.partitionBy("doc").orderBy("seq")
+    # Lines of repeated rows lie side by side here, so dropping them takes no shuffle of its own.
+    once = rows.select("doc", "seq", "line.*").withColumn("_last", F.lag("seq").over(inside)).where("_last is null or _last != seq").drop("_last")
+    return once.withColumn(
+        "at", F.coalesce(F.sum("words").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).withColumn("total", F.sum("words").over(Window.partitionBy("doc")))
 
 
-def fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
-    """The grams kept by winnowing: ``doc``, ``gram`` and ``seq``, the line where it starts."""
+def with_fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
+    """``lines`` with ``least``: the ``gram`` that winnowing keeps for the run from this line on, and ``seq``, where it starts.
+
+    Null where fewer than ``run_words`` words are left.
+    """
     ahead = Window.partitionBy("doc").orderBy("at")
     grams = lines.withColumn("gram", F.xxhash64(F.collect_list("hash").over(ahead.rangeBetween(0, gram_words - 1))))
     least = F.min(F.struct("gram", "seq")).over(ahead.rangeBetween(0, run_words - gram_words))
-    return grams.withColumn("least", least).where(F.col("at") + run_words <= F.col("total")).select("doc", "least.gram", "least.seq").distinct()
+    return grams.withColumn("least", least).withColumn("least", F.when(F.col("at") + run_words <= F.col("total"), F.col("least"))).drop("gram", "at", "total")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Per document with deletions: ``doc``, the positions of the deleted lines and their words."""
-    # Read several times below, so texts are only cut into lines once.
+    # Read several times below, so texts are cut into lines and fingerprints once, after a single shuffle by document.
     folder = scratch_path(docs.sparkSession, "lines")
-    line_table(docs, doc_id, text).write.parquet(folder)
+    with_fingerprints(line_table(docs, doc_id, text), run_words, gram_words).write.parquet(folder)
     lines = docs.sparkSession.read.parquet(folder)
-    kept = fingerprints(lines, run_words, gram_words)
+    kept = lines.where("least is not null").select("doc", "least.gram", "least.seq").distinct()
     sources = kept.groupBy("gram").agg(F.min(F.struct("doc", "seq")).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
     matches = kept.join(sources, "gram").where(F.struct("doc", "seq") != F.col("source")).select(
         "doc", F.col("source.doc").alias("source"), (F.col("source.seq") - F.col("seq")).alias("shift")).distinct()
