@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import SparkFiles
@@ -75,14 +77,16 @@ class PieceCodec:
 
     def merge(self, text: str) -> list[str]:
         """The defining procedure: join the best-scored neighbours, leftmost first, until none can be joined."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids),
-                       default=None)
-            if best is None:
-                break
-            i = -best[1]
+        parts, score, never = list(text), self.scores.get, float("-inf")
+        gains = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > never:
+            i = gains.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], never)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], never)
         return parts
 
     def encode_word(self, word: str) -> list[int]:
@@ -118,18 +122,18 @@ class PieceCodec:
         """The text of ``ids``: pieces joined, bytes put back together, the added word mark removed."""
         return self.spelled(ids).removeprefix(b" ").decode("utf-8", "replace")
 
-    def spelled(self, ids: list[int]) -> bytes:
+    def spelled(self, ids: Iterable[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
         return b"".join([self.pieces[i] for i in ids])
 
-    def digests(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, digest of the ids in decimal joined by commas, and digest of the text decoded from them."""
+    def digests(self, text: str) -> tuple[list[int], str, str]:
+        """The ids, digest of the ids in decimal joined by commas, and digest of the text decoded from them."""
         found = [self.words[w] for w in self.words_of(text)]
         if not found:
-            return 0, hashlib.sha256(b"").hexdigest(), hashlib.sha256(b"").hexdigest()
+            return [], hashlib.sha256(b"").hexdigest(), hashlib.sha256(b"").hexdigest()
         ids, decimal, spelled = zip(*found)
         decoded = b"".join(spelled).removeprefix(b" ")
-        return sum(map(len, ids)), hashlib.sha256(b",".join(decimal)).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        return list(chain.from_iterable(ids)), hashlib.sha256(b",".join(decimal)).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
 
 class _Neighbours(dict):
@@ -154,8 +158,9 @@ class _Words(dict):
         super().__init__()
         self.codec = codec
 
-    def __missing__(self, word: str) -> tuple[list[int], bytes, bytes]:
-        ids = self.codec.encode_word(word)
+    def __missing__(self, word: str) -> tuple[tuple[int, ...], bytes, bytes]:
+        # Tuples of plain values cost the garbage collector nothing, however many are remembered.
+        ids = tuple(self.codec.encode_word(word))
         entry = ids, ",".join(map(str, ids)).encode(), self.codec.spelled(ids)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -164,6 +169,13 @@ class _Words(dict):
         return entry
 
 
+@lru_cache(maxsize=1)
+def _codec_of_worker(path: str) -> PieceCodec:
+    """The codec of a model file, with the words it remembers, for all tasks that a worker process runs."""
+    with open(path, "rb") as f:
+        return PieceCodec(f.read())
+
+
 def with_pieces(docs: DataFrame, model_path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
                 with_ids: bool = True) -> DataFrame:
     """The ``keep`` columns, the ids of each whole text, their number and digest, and the digest of the decoded text.
@@ -180,16 +192,15 @@ def with_pieces(docs: DataFrame, model_path: str, text: str = "text", keep: tupl
     schema = ", ".join([*kept, *["ids array<int>"] * with_ids, "n_tokens long, ids_sha256 string, decoded_sha256 string"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with open(SparkFiles.get(name), "rb") as f:
-            codec = PieceCodec(f.read())
+        codec = _codec_of_worker(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 out = {c: part[c] for c in part.columns if c != "text"}
+                found, ids, decoded = zip(*map(codec.digests, part["text"]))
                 if with_ids:
-                    out["ids"] = [codec.encode(t) for t in part["text"]]
-                n, ids, decoded = zip(*map(codec.digests, part["text"]))
-                yield pd.DataFrame(out | {"n_tokens": n, "ids_sha256": ids, "decoded_sha256": decoded})
+                    out["ids"] = [np.array(f, dtype=np.int32) for f in found]
+                yield pd.DataFrame(out | {"n_tokens": list(map(len, found)), "ids_sha256": ids, "decoded_sha256": decoded})
 
     found = rows.mapInPandas(encode, schema)
     return found.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)],
