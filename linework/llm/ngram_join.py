@@ -97,7 +97,8 @@ def _digest(ranks: np.ndarray) -> int:
 
 
 def describe_sets(docs: DataFrame, order: GlobalOrder, doc_id: str, text: str) -> DataFrame:
-    """Per row: ``id``, ``n`` (set size), ``node`` (digest of the set, null if empty), its ``prefix`` and parity bits."""
+    """Per row: ``id``, ``n`` (set size), ``node`` (digest of the set, null if empty), its ``prefix``,
+    parity bits, and ``copy`` (hash of the text)."""
     shared = docs.sparkSession.sparkContext.broadcast(order)
     id_type = docs.schema[doc_id].dataType
     arrow_id = to_arrow_type(id_type)
@@ -115,21 +116,21 @@ def describe_sets(docs: DataFrame, order: GlobalOrder, doc_id: str, text: str) -
                 parity[row] = np.packbits(bits.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").cast(arrow_id), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(prefix, pa.list_(pa.int64())),
-                 *[pa.array(parity[:, i]) for i in range(len(_PARITIES))]], names=["id", "n", "node", "prefix", *_PARITIES])
+                 *[pa.array(parity[:, i]) for i in range(len(_PARITIES))], batch.column("copy")], names=["id", "n", "node", "prefix", *_PARITIES, "copy"])
 
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(describe, f"id {id_type.simpleString()}, n long, node long, prefix array<long>, " + ", ".join(f"{s} long" for s in _PARITIES))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    return rows.mapInArrow(describe, f"id {id_type.simpleString()}, n long, node long, prefix array<long>, " + ", ".join(f"{s} long" for s in [*_PARITIES, "copy"]))
 
 
 def cut_sets(docs: DataFrame, order: GlobalOrder, text: str, wanted: DataFrame) -> DataFrame:
-    """The sets of all ``wanted`` nodes (and perhaps a few more), cut into fragments: ``node``, ``parts``.
+    """The sets of all texts whose hash is a ``copy`` in ``wanted`` (and perhaps a few more), cut into fragments: ``node``, ``parts``.
 
     Few documents have a near copy, so sets are made from the texts again instead
-    of being stored for all. A bit map of the wanted nodes keeps most others out
-    of the shuffle.
+    of being stored for all. A bit map of the wanted hashes passes over most
+    others before they are cut into words.
     """
-    spot = F.shiftrightunsigned("node", 64 - _FILTER_BITS)
-    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - _FILTER_BITS}) & 63 as int))").alias("bit"))
+    spot = F.shiftrightunsigned("copy", 64 - _FILTER_BITS)
+    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(copy, {64 - _FILTER_BITS}) & 63 as int))").alias("bit"))
     held = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     bitmap = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.uint64)
     bitmap[held["word"].to_numpy(np.int64)] = held["bits"].to_numpy(np.int64).view(np.uint64)
@@ -138,17 +139,18 @@ def cut_sets(docs: DataFrame, order: GlobalOrder, text: str, wanted: DataFrame)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         o, bits = shared.value
         for batch in batches:
+            spots = batch.column("copy").to_numpy().view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+            held = (bits[spots >> np.uint64(6)] >> (spots & np.uint64(63)) & np.uint64(1)).astype(bool)
+            if not held.any():
+                continue
             nodes, parts = [], []
-            for _, ranks in o.sets(batch.column(0)):
-                node = _digest(ranks)
-                at = (node % (1 << 64)) >> (64 - _FILTER_BITS)
-                if int(bits[at >> 6]) >> (at & 63) & 1:
-                    codes = (mix(ranks.view(np.uint64)) >> np.uint64(64 - 8 * _CODE_BYTES)).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
-                    nodes.append(node)
-                    parts.append([p.tobytes() for p in np.split(codes, np.searchsorted(ranks, o.cuts))])
+            for _, ranks in o.sets(batch.column("text").filter(pa.array(held))):
+                codes = (mix(ranks.view(np.uint64)) >> np.uint64(64 - 8 * _CODE_BYTES)).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+                nodes.append(_digest(ranks))
+                parts.append([p.tobytes() for p in np.split(codes, np.searchsorted(ranks, o.cuts))])
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(parts, pa.list_(pa.binary()))], names=["node", "parts"])
 
-    rows = docs.select(text).where(F.col(text).isNotNull()).mapInArrow(cut, "node long, parts array<binary>")
+    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("copy")).where("text is not null").mapInArrow(cut, "node long, parts array<binary>")
     return rows.groupBy("node").agg(F.first("parts").alias("parts"))
 
 
@@ -159,9 +161,9 @@ def _codes(data: bytes) -> np.ndarray:
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, order: GlobalOrder, text: str) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b`` and their set sizes) that reach the threshold, by summed partial overlaps."""
+    """Those ``pairs`` (``a``, ``b``, their set sizes and text hashes) that reach the threshold, by summed partial overlaps."""
     percent = order.percent
-    sets = cut_sets(docs, order, text, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    sets = cut_sets(docs, order, text, pairs.select(F.explode(F.array("copy_a", "copy_b")).alias("copy")))
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,6 +185,11 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= percent * F.greatest(n_a, n_b)) & (differing * (100 + percent) <= (100 - percent) * (n_a + n_b))
 
 
+def _facts() -> list[Column]:
+    """Set sizes and text hashes of the pair ``p`` and ``q``."""
+    return [F.col(f"{side}.{fact}").alias(f"{fact}_{end}") for side, end in (("p", "a"), ("q", "b")) for fact in ("n", "copy")]
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT,
                    fragments: int = FRAGMENTS, leaders: int = LEADERS) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` (size of its n-gram set) and ``component_id`` (smallest id in its group).
@@ -204,14 +211,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries = described.where("node is not null").select(F.explode("prefix").alias("rank"), "node")
     shared = entries.groupBy("rank").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("rank")
     postings = stored(entries.join(shared, "rank").distinct(), "postings")
-    info = described.where("node is not null").select("node", "n", *_PARITIES).dropDuplicates(["node"])
+    # One text stands for all that have the same set; the smallest hash, so that every use of this plan picks the same.
+    info = described.where("node is not null").groupBy("node").agg(F.min("copy").alias("copy"), *[F.min(c).alias(c) for c in ["n", *_PARITIES]])
 
     # Small groups have fewer leaders than that, so they are not compared twice.
     chosen = F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(leaders)]))
     led = postings.join(postings.groupBy("rank").agg(chosen.alias("leaders")), "rank").select("node", F.explode("leaders").alias("leader"))
     pairs = led.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = pairs.join(info.alias("p"), F.col("a") == F.col("p.node")).join(info.alias("q"), F.col("b") == F.col("q.node")).where(_may_link("p", "q", percent))
-    pairs = stored(pairs.select("a", "b", F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b")), "led")
+    pairs = stored(pairs.select("a", "b", *_facts()), "led")
     links = stored(linked_pairs(pairs, docs, order, text), "led-links")
 
     labels = connected_components(links, "a", "b")
@@ -219,7 +227,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     apart = grouped.groupBy("rank").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("rank")
     rest = grouped.join(apart, "rank").join(info, "node")
     pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent))
-    pairs = stored(pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), F.col("p.n").alias("n_a"), F.col("q.n").alias("n_b")).distinct(), "rest")
+    pairs = stored(pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *_facts()).distinct(), "rest")
     more = stored(linked_pairs(pairs, docs, order, text), "rest-links")
     # Groups found so far shrink to stars, so only the new links make further rounds.
     stars = labels.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
