@@ -7,8 +7,9 @@ after the longest known context costs ``-log2(n / (total + distinct))``; an
 unseen one costs the escape ``-log2(distinct / (total + distinct))`` and is
 looked up again one context shorter, down to 256 equally likely bytes. The
 language with the shortest code wins. The statistics are frozen while scoring,
-so a byte's cost depends only on it and the three bytes before it, and all
-costs are kept in one table.
+so a byte's cost depends only on it and the three bytes before it, and is
+looked up once for all places where these four occur. The trees have an entry for
+every sequence that was seen, however rare.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.byte_counts import sequence_counts
@@ -27,102 +29,96 @@ from linework.sources.tables import read_table
 
 UNDETERMINED = "und"
 ORDER = 3
-#: Sequences kept per language and contexts in the tree; they bound the model, not the text that is counted.
-MAX_SEQUENCES = 150_000
-MAX_CONTEXTS = 16_000
-SLICE = 1 << 19
+SLICE = 1 << 21
+
+
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted numbers in a sorted table, and whether they are there."""
+    place = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return place, table[place] == wanted
+
+
+@dataclass
+class ContextLevel:
+    """The contexts of one length: ``bits`` of each sequence seen (a context and the byte after it), ``escapes`` of each context.
+
+    Both tables are sorted by the number of the language and then by their bytes.
+    """
+
+    sequences: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    """``symbol`` maps a byte to its number, ``state`` three of them to the longest known context, and
-    ``bits[context, byte number]`` holds the code length of that byte for each language."""
+    """Context trees of all languages; ``levels[k]`` has the contexts of ``k`` bytes."""
 
     languages: list[str]
-    symbol: np.ndarray
-    state: np.ndarray
-    bits: np.ndarray
+    levels: list[ContextLevel]
+
+    def byte_bits(self, keys: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of each key, a byte after three others, under each language (keys by languages)."""
+        label = np.repeat(np.arange(len(self.languages), dtype=np.int64) << 32, len(keys))
+        key = np.tile(keys.astype(np.int64), len(self.languages))
+        bits, left = np.zeros(len(key)), np.arange(len(key))
+        for k in range(ORDER, -1, -1):
+            level, key = self.levels[k], key & ((1 << 8 * (k + 1)) - 1)
+            place, seen = _find(level.sequences, label | key)
+            bits[left[seen]] += level.bits[place[seen]]
+            left, label, key = left[~seen], label[~seen], key[~seen]
+            place, known = _find(level.contexts, label | key >> 8)
+            bits[left[known]] += level.escapes[place[known]]
+        bits[left] += 8
+        return bits.reshape(len(self.languages), len(keys)).T
 
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """Bits that each whole text takes under each language (rows by languages)."""
         raw, offsets = utf8_buffer(column)
-        a = self.bits.shape[1]
         total = np.zeros((len(column), len(self.languages)))
-        ids = self.symbol[raw].astype(np.int32)
         row_start = np.zeros(len(raw) + 1, dtype=bool)
         row_start[offsets] = True
         for at in range(0, len(raw), SLICE):
             end = min(at + SLICE, len(raw))
-            context = np.zeros(end - at, dtype=np.int32)
+            key = raw[at:end].astype(np.uint32)
             known = np.ones(end - at, dtype=bool)
             for back in range(1, ORDER + 1):
                 place = np.arange(at - back, end - back)
                 known &= ~row_start[place + 1] & (place >= 0)
-                context += np.where(known, ids[np.maximum(place, 0)], 0) * np.int32(a ** (back - 1))
-            cost = self.bits[self.state[context], ids[at:end]]
+                key |= np.where(known, raw[np.maximum(place, 0)], 0).astype(np.uint32) << np.uint32(8 * back)
+            which, keys = pd.factorize(key)
+            order = np.argsort(keys)
+            bits = np.empty((len(keys), len(self.languages)), dtype=np.float32)
+            bits[order] = self.byte_bits(keys[order])
             first = np.searchsorted(offsets, at, side="right") - 1
             last = np.searchsorted(offsets, end, side="left")
             rows = np.arange(first, last)
             rows = rows[offsets[rows] < offsets[rows + 1]]
-            total[rows] += np.add.reduceat(cost, np.maximum(offsets[rows], at) - at, axis=0, dtype=np.float64)
+            total[rows] += np.add.reduceat(bits[which], np.maximum(offsets[rows], at) - at, axis=0, dtype=np.float64)
         return total
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                       max_sequences: int = MAX_SEQUENCES, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Count byte sequences over all labelled texts and freeze them as context trees.
 
-    Rows with a null text or language are ignored. Per language the
-    ``max_sequences`` most frequent sequences reach the driver; the
-    ``max_contexts`` most frequent contexts are kept at their full length, and
-    rarer ones are read by their last two bytes or one.
+    Rows with a null text or language are ignored. Every sequence that occurs is
+    kept, so the trees grow with the different sequences of four bytes in the
+    texts, not with their length; the driver and each worker hold them.
     """
-    counts = sequence_counts(labelled, text, ORDER + 1, lambda t: t.encode("utf-8", "replace"), lang)
-    best = Window.partitionBy("label").orderBy(F.desc("n"), "key")
-    rows = counts.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= max_sequences).drop("_r").toPandas()
-    languages = sorted(rows["label"].unique())
-    n_lang = len(languages)
-    key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
-    which = np.searchsorted(languages, rows["label"].to_numpy(str)) if n_lang else np.zeros(0, np.int64)
-    parts = np.stack([(key >> s) & 255 for s in (24, 16, 8, 0)], axis=1)
-    used = [b for b in np.unique(parts) if b][:254]
-    # 0 stands before the start of a text; every byte that occurs has a number of its own, all others share the last.
-    symbol = np.full(256, len(used) + 1, dtype=np.uint8)
-    symbol[used] = np.arange(1, len(used) + 1)
-    a = len(used) + 2
-    s = np.where(parts == 0, 0, symbol[parts]).astype(np.int64)
-    bits = np.full((1, a, n_lang), 8.0)
-
-    def extend(parent_bits: np.ndarray, context: np.ndarray, parent: np.ndarray, size: int) -> np.ndarray:
-        """Code lengths of contexts one byte longer than their parents."""
-        seen = np.zeros((size, a, n_lang))
-        inside = context >= 0
-        np.add.at(seen, (context[inside], s[inside, 3], which[inside]), n[inside])
-        total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            direct = -np.log2(seen / (total + distinct))
-            escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0.0)
-        return np.where(seen > 0, direct, escape + parent_bits[parent])
-
-    root = extend(bits, np.zeros(len(n), np.int64), np.zeros(1, np.int64), 1)
-    levels, state = [root], np.zeros(a ** ORDER, dtype=np.int32)
-    owner, code, base = np.zeros(1, np.int64), np.zeros(len(n), np.int64), 0
-    for depth in range(1, ORDER + 1):
-        code = code + s[:, 3 - depth] * a ** (depth - 1)
-        codes, inverse = np.unique(code, return_inverse=True)
-        weight = np.bincount(inverse, weights=n, minlength=len(codes))
-        keep = np.sort(np.argsort(-weight, kind="stable")[:max_contexts])
-        place = np.full(len(codes), -1)
-        place[keep] = np.arange(len(keep))
-        shorter = codes[keep] % a ** (depth - 1)
-        level = extend(np.concatenate(levels), place[inverse] if len(n) else code, owner[shorter], len(keep))
-        base += len(levels[-1])
-        levels.append(level)
-        # The state of a longer context starts as that of its last bytes.
-        owner = np.tile(owner, a)
-        owner[codes[keep]] = base + np.arange(len(keep))
-    state = owner.astype(np.int32)
-    return LanguageModel([str(x) for x in languages], symbol, state, np.concatenate(levels).astype(np.float32))
+    rows = sequence_counts(labelled, text, ORDER + 1, lambda t: t.encode("utf-8", "replace"), lang).toPandas()
+    which, languages = pd.factorize(rows["label"], sort=True)
+    label, key, n = which.astype(np.int64) << 32, rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    levels = []
+    for k in range(ORDER + 1):
+        sequences, inverse = np.unique(label | key & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        seen = np.bincount(inverse, weights=n, minlength=len(sequences))
+        contexts, inverse, distinct = np.unique(
+            sequences >> 32 << 32 | (sequences & 0xFFFFFFFF) >> 8, return_inverse=True, return_counts=True)
+        whole = np.bincount(inverse, weights=seen, minlength=len(contexts)) + distinct
+        levels.append(ContextLevel(sequences, -np.log2(seen / whole[inverse]).astype(np.float32),
+                                   contexts, -np.log2(distinct / whole).astype(np.float32)))
+    return LanguageModel([str(x) for x in languages], levels)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = (),

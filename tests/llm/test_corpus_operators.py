@@ -77,6 +77,17 @@ def test_language_code_lengths_match_the_definition(spark):
     assert model.code_lengths(pa.array(["", other.decode(), text]))[1, 0] == pytest.approx(want, abs=1e-3)
 
 
+def test_rare_contexts_stay_beside_a_large_language(spark):
+    import pyarrow as pa
+
+    small, text = make_docs(spark, [SAMPLES["en"]], ["en"]), pa.array([SAMPLES["en"], "the hungry dog"])
+    # Made-up text with more than 60,000 contexts of three bytes, each more frequent than those of the small language.
+    large = make_docs(spark, ["".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz0123456789,.-;", k=900_000))], ["xx"])
+    alone = language_id.fit_language_model(small).code_lengths(text)
+    both = language_id.fit_language_model(small.union(large)).code_lengths(text)
+    assert both[:, 0] == pytest.approx(alone[:, 0], abs=1e-3)
+
+
 def test_language_of_odd_texts(spark):
     docs = make_docs(spark, [SAMPLES["en"], SAMPLES["de"], None, "", "123 !?", SAMPLES["en"] * 3000], ["en", "de", "en", None, None, None])
     model = language_id.fit_language_model(docs)
