@@ -1,17 +1,17 @@
 """Removal of runs of lines that repeat across, or within, documents.
 
-Fingerprints are chosen by winnowing. From every line that holds a word starts
-a gram: the fewest whole lines with at least ``gram_words`` words. Of all grams
-that start within ``run_words - gram_words`` words of each other, the one with
-the smallest hash is kept. Two documents that share a run of whole lines with
-``run_words`` words or more therefore always keep a common gram, wherever the
-run stands and whatever surrounds it.
-
-The first place of each kept gram is its source. Every later place is joined to
-it, so a run with thousands of copies costs one row per copy, not one per pair.
-The match is extended line by line in both directions, and extended runs with
-at least ``gram_words`` words are deleted from the later place. A source is
-always earlier, so the first copy of every deleted line stays.
+A line goes if it lies in a run of whole lines with at least ``run_words``
+words that also stands at an earlier place. Such runs may be long, so only
+their shortest parts are compared: from every line on, the fewest lines with
+``run_words`` words, and likewise up to every line. Within a repeated run each
+line lies in the part that starts there or, near the end of the run, in the
+part that ends with the run. All parts of a repeated run are repeated too, so
+together they cover it exactly, whatever surrounds it and wherever its pieces
+stand elsewhere.
+
+The first place of each part stays. Every later place is joined to it, so a run
+with thousands of copies costs one row per copy, not one per pair. The first
+copy of every line has no earlier place, so it always stays.
 
 All steps are built-in Spark functions.
 """
@@ -26,7 +26,6 @@ from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 RUN_WORDS = 50
-GRAM_WORDS = 25
 
 
 def _document(doc_id: str, text: str) -> Column:
@@ -35,7 +34,7 @@ def _document(doc_id: str, text: str) -> Column:
 
 
 def line_table(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Lines that hold a word: ``doc``, ``seq`` (their number), ``pos`` (among all lines), ``hash``, ``words``, ``at`` (words before), ``total``.
+    """Lines that hold a word: ``doc``, ``seq`` (their number), ``pos`` (among all lines), ``hash``, ``words``, ``at`` (words before).
 
     White space around a line doesn't count.
     """
@@ -45,63 +44,60 @@ def line_table(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     inside = Window.partitionBy("doc").orderBy("seq")
     # Lines of repeated rows lie side by side here, so dropping them takes no shuffle of its own.
     once = rows.select("doc", "seq", "line.*").withColumn("_last", F.lag("seq").over(inside)).where("_last is null or _last != seq").drop("_last")
-    return once.withColumn(
-        "at", F.coalesce(F.sum("words").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("total", F.sum("words").over(Window.partitionBy("doc")))
+    return once.withColumn("at", F.coalesce(F.sum("words").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
 
-def with_fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
-    """``lines`` with ``least``: the ``gram`` that winnowing keeps for the run from this line on, and ``seq``, where it starts.
+def shortest_runs(lines: DataFrame, run_words: int) -> DataFrame:
+    """The fewest lines with ``run_words`` words from each line on and up to each line: ``doc``, ``run`` (a hash), ``first`` and ``last`` position."""
+    ahead = Window.partitionBy("doc").orderBy("at").rangeBetween(0, run_words - 1)
+    behind = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - run_words, 0)
 
-    Null where fewer than ``run_words`` words are left.
-    """
-    ahead = Window.partitionBy("doc").orderBy("at")
-    grams = lines.withColumn("gram", F.xxhash64(F.collect_list("hash").over(ahead.rangeBetween(0, gram_words - 1))))
-    least = F.min(F.struct("gram", "seq")).over(ahead.rangeBetween(0, run_words - gram_words))
-    return grams.withColumn("least", least).withColumn("least", F.when(F.col("at") + run_words <= F.col("total"), F.col("least"))).drop("gram", "at", "total")
+    def run(window: Window) -> Column:
+        return F.struct(F.xxhash64(F.collect_list("hash").over(window)).alias("run"), F.min("pos").over(window).alias("first"),
+                        F.max("pos").over(window).alias("last"), F.sum("words").over(window).alias("words"))
+
+    both = lines.withColumn("end", F.col("at") + F.col("words")).select("doc", "words", run(ahead).alias("ahead"), run(behind).alias("behind"))
+    # A run up to a line that is also the shortest from its first line on is there already.
+    found = F.array(F.when(F.col("ahead.words") >= run_words, F.col("ahead")),
+                    F.when(F.col("behind.words") - F.col("words") >= run_words, F.col("behind")))
+    return both.select("doc", F.inline(F.array_compact(found))).drop("words")
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Per document with deletions: ``doc``, the positions of the deleted lines and their words."""
-    # Read several times below, so texts are cut into lines and fingerprints once, after a single shuffle by document.
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
+    """Per document with deletions: ``doc`` and the positions of the repeated lines, with those of wordless lines between them."""
+    # Read twice below, so texts are cut into lines and runs once, after a single shuffle by document.
     folder = scratch_path(docs.sparkSession, "lines")
-    with_fingerprints(line_table(docs, doc_id, text), run_words, gram_words).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
-    kept = lines.where("least is not null").select("doc", "least.gram", "least.seq").distinct()
-    sources = kept.groupBy("gram").agg(F.min(F.struct("doc", "seq")).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matches = kept.join(sources, "gram").where(F.struct("doc", "seq") != F.col("source")).select(
-        "doc", F.col("source.doc").alias("source"), (F.col("source.seq") - F.col("seq")).alias("shift")).distinct()
-    here = lines.select("doc", "seq", "pos", "hash", "words").join(matches, "doc").withColumn("there", F.col("seq") + F.col("shift"))
-    there = lines.select(F.col("doc").alias("source"), F.col("seq").alias("there"), "hash")
-    match = ["doc", "source", "shift"]
-    equal = here.join(there, ["source", "there", "hash"]).withColumn(
-        "run", F.col("seq") - F.row_number().over(Window.partitionBy(*match).orderBy("seq")))
-    long_enough = equal.withColumn("run_words", F.sum("words").over(Window.partitionBy(*match, "run"))).where(F.col("run_words") >= gram_words)
-    deleted = long_enough.groupBy("doc").agg(F.collect_set(F.struct("pos", "words")).alias("lines"))
-    return deleted.select("doc", F.transform("lines", lambda x: x["pos"]).alias("deleted"),
-                          F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["words"]).alias("deleted_words"))
+    shortest_runs(line_table(docs, doc_id, text), run_words).write.parquet(folder)
+    runs = docs.sparkSession.read.parquet(folder)
+    sources = runs.groupBy("run").agg(F.min(F.struct("doc", "first")).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = runs.join(sources, "run").where(F.struct("doc", "first") != F.col("source"))
+    spans = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return spans.select("doc", F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["first"], x["last"])))).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS,
-                        gram_words: int = GRAM_WORDS, lines_col: str = "deleted_lines", words_col: str = "deleted_words") -> DataFrame:
+                        lines_col: str = "deleted_lines", words_col: str = "deleted_words") -> DataFrame:
     """``docs`` with later copies of repeated runs taken out of ``text``, and how many lines and words went.
 
     Documents are taken in order of ``doc_id``, null first. No row is dropped:
     a text that repeats an earlier one as a whole becomes empty, or keeps only
     lines without words. Null texts stay null and empty ones empty. Rows with
     equal id and text are one document and get the same text. Runs shorter than
-    ``gram_words`` always stay; runs from there to ``run_words`` may go.
+    ``run_words`` stay.
     """
-    deleted = repeated_lines(docs, doc_id, text, run_words, gram_words).select(
-        F.col("doc").alias("_doc"), F.col("deleted").alias("_deleted"), F.col("deleted_words").alias("_words"))
-    joined = docs.withColumn("_doc", _document(doc_id, text)).join(deleted, "_doc", "left")
-    rest = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains("_deleted", i)), "\n")
-    return joined.withColumns({
-        text: F.when(F.col("_deleted").isNull(), F.col(text)).otherwise(rest),
-        lines_col: F.when(F.col("_deleted").isNull(), 0).otherwise(F.size("_deleted")),
-        words_col: F.coalesce("_words", F.lit(0)),
-    }).drop("_doc", "_deleted", "_words")
+    repeated = repeated_lines(docs, doc_id, text, run_words).select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated"))
+    joined = docs.withColumn("_doc", _document(doc_id, text)).join(repeated, "_doc", "left")
+
+    def goes(line: Column, i: Column) -> Column:
+        return F.array_contains("_repeated", i) & line.rlike(WORD)
+
+    lines, edited = F.split(text, "\n", -1), F.col("_repeated").isNotNull()
+    gone = F.filter(lines, goes)
+    return joined.withColumn("_gone", F.when(edited, gone)).withColumns({
+        text: F.when(edited, F.array_join(F.filter(lines, lambda x, i: ~goes(x, i)), "\n")).otherwise(F.col(text)),
+        lines_col: F.when(edited, F.size("_gone")).otherwise(0),
+        words_col: F.when(edited, F.aggregate("_gone", F.lit(0).cast("long"), lambda n, x: n + F.regexp_count(x, F.lit(WORD)))).otherwise(F.lit(0).cast("long")),
+    }).drop("_doc", "_repeated", "_gone")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

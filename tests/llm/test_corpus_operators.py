@@ -178,6 +178,14 @@ def test_repeated_runs_go_and_short_ones_stay(spark):
     assert got[5]["text"] == "middle"
 
 
+def test_runs_beside_a_common_line_go_whole(spark):
+    # The notice alone stands first in another document than the whole passages that begin or end with it.
+    notice, after, before, other = (" ".join(words(n, n)) for n in (30, 24, 23, 40))
+    texts = [f"alone\n{notice}\n{other}", *[f"own {i}\n{notice}\n{after}" for i in range(4)], *[f"{before}\n{notice}\nown {i}" for i in range(4, 8)]]
+    got = [x["text"] for x in line_dedup.drop_repeated_lines(make_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[2:5] == ["own 1", "own 2", "own 3"] and got[6:] == ["own 5", "own 6", "own 7"]
+
+
 def test_every_long_shared_run_is_found(spark):
     r = random.Random(8)
     pool = [[" ".join(words(r.randint(1, 40), 100 * p + i)) for i in range(12)] for p in range(4)]
