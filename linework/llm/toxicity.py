@@ -54,16 +54,19 @@ LOOKALIKES = {
 _LETTER = r"[^\W\d_]"
 _ALIKE = "[" + re.escape("".join(LOOKALIKES)) + "]"
 _GAP = r"[.\-_*~'’·]"
-#: Letters with spaces between them; the letters of one word.
-_SPACED = re.compile(rf"(?<!\S){_LETTER}(?:[ ]{_LETTER}){{3,}}(?!\S)")
+#: Letters or look-alikes with spaces between them, at least one a letter; the letters of one word.
+_SPACED = re.compile(rf"(?<!\S)(?=(?:{_ALIKE}[ ])*{_LETTER}(?!\S))(?:{_LETTER}|{_ALIKE})(?:[ ](?:{_LETTER}|{_ALIKE})){{2,}}(?!\S)")
 #: Traces of the channel in a stretch without spaces: look-alikes next to letters on both sides or in front,
 #: single letters with signs between them, letters repeated.
 _TOUCHED = re.compile(
     rf"{_LETTER}{_ALIKE}+{_LETTER}|^{_ALIKE}{{1,2}}{_LETTER}|{_LETTER}{_ALIKE}{{1,2}}$"
     rf"|(?:^|{_GAP})(?:{_LETTER}|{_ALIKE})(?:{_GAP}(?:{_LETTER}|{_ALIKE})){{2,}}(?:{_GAP}|$)|({_LETTER})\1\1"
 )
+_DOUBLED = re.compile(r"(.)\1")
+#: The lattice can leave out repeated characters, so three of them say as much as more.
+_REPEATED = re.compile(r"(.)\1{3,}")
 _WORD = re.compile(rf"{_LETTER}+")
-#: Longer stretches are data, not words.
+#: Stretches that are longer, with at most three equal characters in a row, are data, not words.
 LONGEST_DISGUISE = 40
 
 
@@ -101,12 +104,13 @@ class CharacterModel:
         return found
 
 
-def restore(seen: str, model: CharacterModel, swap: float = 2.0, drop: float = 1.0, lose: float = 16.0) -> str:
+def restore(seen: str, model: CharacterModel, swap: float = 2.0, drop: float = 1.0, lose: float = 16.0, single: float = 6.0) -> str:
     """The likeliest plain word behind ``seen``: Viterbi over the lattice of what each character may stand for.
 
     ``swap``, ``drop`` and ``lose`` are the channel's costs in bits of a
     look-alike, of a repeated letter or a sign between letters left out, and of
-    a look-alike before a letter left out.
+    a look-alike before a letter left out. ``single`` is that of writing a
+    doubled letter once, which is dear since plain words have such letters too.
     """
     seen = seen.lower()
     paths: dict[str, tuple[float, str]] = {"  ": (0.0, "")}
@@ -127,7 +131,7 @@ def restore(seen: str, model: CharacterModel, swap: float = 2.0, drop: float = 1
                 inner = c in LOOKALIKES and (c.isdigit() or any(x.isalpha() for x in seen[i + 1:]))
                 step(state, cost + (lose if inner else drop), text)
             elif i and seen[i - 1] == c and text.endswith(c):
-                step(state, cost + drop, text)
+                step(state, cost + (drop if c * 3 in seen[max(i - 2, 0):i + 2] else single), text)
         paths = reached
     end = min(paths.items(), key=lambda p: (p[1][0] + model.cost(p[0][0], p[0][1], " "), p[1][1]))
     return end[1][1].strip()
@@ -143,9 +147,12 @@ class _Plain(dict):
     def __missing__(self, seen: str) -> list[str]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        core = seen.strip(".,;:?\"'()[]{}")
-        touched = len(core) <= LONGEST_DISGUISE and _TOUCHED.search(core)
-        self[seen] = found = _WORD.findall(restore(core, self.model) if touched else seen.lower())
+        core = _REPEATED.sub(r"\1\1\1", seen.strip(".,;:?\"'()[]{}"))
+        if len(core) <= LONGEST_DISGUISE and _TOUCHED.search(core):
+            found = _WORD.findall(restore(core, self.model))
+        else:
+            found = [restore(w, self.model) if len(w) <= LONGEST_DISGUISE and _DOUBLED.search(w) else w for w in _WORD.findall(core.lower())]
+        self[seen] = found
         return found
 
 

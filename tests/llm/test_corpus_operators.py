@@ -129,6 +129,14 @@ def test_disguised_words_are_restored(spark, data_root):
     assert toxicity.restored_words("The well-known hat.", plain) == ["the", "well", "known", "hat"]
 
 
+def test_spaced_doubled_and_stretched_disguises_are_restored(spark, data_root):
+    plain = toxicity._Plain(toxicity.CharacterModel.fit(spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))))
+    # Insults are made up for the test.
+    disguised = {"m 0 r o n": "moron", "i d 1 o t": "idiot", "a s s": "ass", "iddiott": "idiot", "idi" + "o" * 60 + "t": "idiot"}
+    assert {seen: toxicity.restored_words(f"you {seen} there", plain)[1:-1] for seen in disguised} == {seen: [word] for seen, word in disguised.items()}
+    assert toxicity.restored_words("All 1 2 3 will do well.", plain) == ["all", "will", "do", "well"]
+
+
 def test_toxicity_held_out(spark, data_root):
     folder = data_root / "sf0.1"
     got = toxicity.document_toxicity(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
