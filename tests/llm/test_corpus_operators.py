@@ -229,6 +229,11 @@ def test_items_inside_long_documents(spark):
 
 # Main text
 
+def test_only_elements_without_text_are_skipped():
+    for tag in ("<svg-icon>", "<template-card>", '<svg class="a>b" />', "<math/>", "<svg><text>no</text></svg>", "<script src=x></script>"):
+        assert [b.text for b in main_text.leaf_blocks(f"<header>{tag}</header><p>The article.</p>")] == ["The article."], tag
+
+
 def test_main_text_of_unseen_layouts():
     field = main_text.train_field(main_text.sample_pages())
     right = [field.article(blocks) == labels for blocks, labels in main_text.sample_pages(300, seed=4)]
