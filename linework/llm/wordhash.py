@@ -1,8 +1,8 @@
 """Word and shingle hashes of whole Arrow string columns, computed with numpy.
 
-Words are maximal runs of bytes outside the ASCII white space class
-``[\\x20\\x09-\\x0D]``. A word's hash is a polynomial over its bytes modulo
-2**64, read off running sums, so no Python string is made per word. The
+Words are maximal runs of bytes outside a class of ASCII bytes, by default the
+white space ``[\\x20\\x09-\\x0D]``. A word's hash is a polynomial over its bytes
+modulo 2**64, read off running sums, so no Python string is made per word. The
 running sums are taken over slices of a few megabytes that end between words,
 so memory stays bounded by the word hashes themselves however long a text is.
 """
@@ -16,8 +16,11 @@ SLICE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that stand between words: white space; or everything in ASCII but letters and digits.
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SIGNS = np.arange(256) < 0x80
+SIGNS[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -47,8 +50,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in row order, and the index of each row's first word (one more than rows)."""
+def word_hashes(column: pa.Array, lower: bool = False, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in row order, and the index of each row's first word (one more than rows).
+
+    ``between`` tells for every byte whether it separates words.
+    """
     raw, offsets = utf8_buffer(column)
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     is_row_start = np.zeros(len(raw) + 1, dtype=bool)
@@ -56,11 +62,11 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     at, powers, inverse = 0, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     while at < len(raw):
         end = min(at + SLICE_BYTES, len(raw))
-        while end < len(raw) and not (is_row_start[end] or _SPACE[raw[end]]):
-            rest = _SPACE[raw[end:end + 4096]] | is_row_start[end:end + len(raw[end:end + 4096])]
+        while end < len(raw) and not (is_row_start[end] or between[raw[end]]):
+            rest = between[raw[end:end + 4096]] | is_row_start[end:end + len(raw[end:end + 4096])]
             end += int(rest.argmax()) if rest.any() else len(rest)
         part = raw[at:end]
-        inside = ~_SPACE[part]
+        inside = ~between[part]
         edge = is_row_start[at:end + 1]
         before = np.concatenate(([False], inside[:-1])) & ~edge[:-1]
         after = np.concatenate((inside[1:], [False])) & ~edge[1:]
