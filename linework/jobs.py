@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from linework.functions import WHITESPACE
 from linework.plans import flights as fl
 from linework.plans import numbers, payroll, stations, traffic, weather, words
+from linework.plans.deliveries import merge_into_table
 from linework.operators.ranking import tie_spreader
 from linework.operators.runs import adjacent_runs
-from linework.session import cut_lineage
 from linework.sinks import (
     write_in_range_order,
     write_line_column,
@@ -121,52 +120,8 @@ def load_flights(spark: SparkSession, input_path: str, output_path: str, quarant
 
 
 def upsert_deliveries(spark: SparkSession, input_path: str, table_path: str, fmt: str = "parquet") -> int:
-    """Merge a batch of delivered files into the dedup table at ``table_path``; returns the new version.
-
-    The table holds ``records`` (one row per distinct record) and ``files``
-    (source files already merged), each partitioned by version ``v``. A merge
-    reads the newest version, skips rows of files already merged, and writes
-    version ``v + 1``: records first, then the file list, which marks the
-    version complete. Re-running a failed merge rewrites the same version.
-    """
-    version = current_delivery_version(spark, table_path)
-    new = read_flights(spark, input_path, fmt)
-    if version is None:
-        existing = fl.delivery_groups(flight_records(new).limit(0))
-        applied = new.select("source_file").limit(0)
-    else:
-        existing = read_deliveries(spark, table_path)
-        applied = spark.read.parquet(f"{table_path}/files").filter(F.col("v") == version).drop("v")
-    merged, files = fl.merge_deliveries(existing, applied, new)
-    # Materialise before writing: the new version is written into the table being read.
-    merged, files = cut_lineage(merged), cut_lineage(files)
-    target = 0 if version is None else version + 1
-    for df, name in ((merged, "records"), (files, "files")):
-        (
-            df.withColumn("v", F.lit(target))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v")
-            .parquet(f"{table_path}/{name}")
-        )
-    return target
-
-
-def current_delivery_version(spark: SparkSession, table_path: str) -> int | None:
-    """Newest complete version of the dedup table, or None when there is none yet."""
-    try:
-        return spark.read.parquet(f"{table_path}/files").agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return None
-
-
-def read_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current dedup table written by ``upsert_deliveries``."""
-    version = current_delivery_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no complete version under {table_path}")
-    records = spark.read.parquet(f"{table_path}/records")
-    return records.filter(F.col("v") == version).drop("v")
+    """Merge a batch of delivered files into the table of distinct records at ``table_path``; returns the new version."""
+    return merge_into_table(read_flights(spark, input_path, fmt), table_path)
 
 
 # ---------------------------------------------------------------- weather, feed, traffic

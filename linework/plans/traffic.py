@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.operators.cooccurrence import lift, pair_counts
 from linework.operators.ranking import top_n
 from linework.operators.sketches import approx_distinct
 from linework.sources.feeds import parse_requests, traffic_volumes
@@ -96,6 +97,28 @@ def approx_distinct_phones_per_site(spark: SparkSession, data_dir: str) -> DataF
     return approx_site_phones(_log(spark, data_dir))
 
 
+def site_affinity_of(log: DataFrame) -> DataFrame:
+    """Pairs of sites visited by the same phones, with how many, and how much more often than chance.
+
+    A phone that visited very many sites, such as a crawler's, is paired in
+    several tasks. The number of phones is a scalar subquery.
+    """
+    visits = parse_requests(log).filter(F.col("site").isNotNull()).select("phone", "site").distinct()
+    phones = visits.groupBy("site").agg(F.count(F.lit(1)).alias("phones"))
+    total = visits.select(F.count_distinct("phone")).scalar()
+    a, b = (phones.select(F.col("site").alias(f"site_{x}"), F.col("phones").alias(f"phones_{x}")) for x in "ab")
+    both = pair_counts(visits, "phone", "site").select(
+        F.col("item_a").alias("site_a"), F.col("item_b").alias("site_b"), F.col("groups").alias("phones_both"))
+    return both.join(a, "site_a").join(b, "site_b").select(
+        "site_a", "site_b", "phones_a", "phones_b", "phones_both",
+        lift(F.col("phones_both"), F.col("phones_a"), F.col("phones_b"), total).alias("lift"))
+
+
+def site_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of sites, how many phones visited both and how much more often than chance."""
+    return site_affinity_of(_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _FIELDS_SQL = r"""
@@ -149,7 +172,18 @@ SELECT status, count(*) AS requests, CAST(sum(up) AS BIGINT) AS up, CAST(sum(dow
 FROM fit GROUP BY 1
 """
 
+SITE_AFFINITY_SQL = f"""
+WITH {_REQUESTS_SQL},
+visits AS (SELECT DISTINCT phone, site FROM fit WHERE site IS NOT NULL),
+phones AS (SELECT site, count(*) AS n FROM visits GROUP BY 1),
+pairs AS (SELECT a.site AS site_a, b.site AS site_b, count(*) AS n FROM visits a JOIN visits b ON a.phone = b.phone AND a.site < b.site GROUP BY ALL)
+SELECT site_a, site_b, a.n AS phones_a, b.n AS phones_b, pairs.n AS phones_both,
+       pairs.n * (SELECT count(DISTINCT phone) FROM visits) / (a.n * b.n) AS lift
+FROM pairs JOIN phones a ON a.site = site_a JOIN phones b ON b.site = site_b
+"""
+
 SQL_CASES = [
+    (site_affinity, SITE_AFFINITY_SQL),
     (phone_traffic_totals, PHONE_TRAFFIC_TOTALS_SQL),
     (top_phones_by_traffic, TOP_PHONES_BY_TRAFFIC_SQL),
     (phone_log_load, PHONE_LOG_LOAD_SQL),

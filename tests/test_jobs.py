@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linework import jobs
 from linework.plans import flights as fl
-from linework.plans import numbers, weather
+from linework.plans import deliveries, numbers, weather
 
 
 def _parts(folder):
@@ -129,7 +129,7 @@ def test_upsert_deliveries_is_idempotent_per_file(spark, data_root, tmp_dir):
     assert jobs.upsert_deliveries(spark, first_dir, table) == 0
     assert jobs.upsert_deliveries(spark, all_dir, table) == 1
     assert jobs.upsert_deliveries(spark, first_dir, table) == 2
-    got = jobs.read_deliveries(spark, table)
+    got = deliveries.read_deliveries(spark, table)
     want = fl.flight_delivery_dedup_of(fl.flight_records(src))
     cols = want.columns
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from linework.plans import flights, numbers, payroll, stations, traffic, weather, words
+from linework.plans import (
+    deliveries, flight_history, flights, numbers, payroll, reconciliation, search_index, stations, timetable, traffic, weather, weather_gaps, words,
+)
 from linework.streaming import jobs as streaming
+from linework.streaming import silences
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -35,7 +38,10 @@ CASES = [
 ]
 CASES += weather.SQL_CASES + stations.SQL_CASES + traffic.SQL_CASES
 CASES += payroll.SQL_CASES + words.SQL_CASES + numbers.SQL_CASES
+CASES += timetable.SQL_CASES + search_index.SQL_CASES + weather_gaps.SQL_CASES + flight_history.SQL_CASES
+CASES += reconciliation.SQL_CASES + silences.SQL_CASES
 CASES += [
+    (deliveries.flight_delivery_upsert, flights.FLIGHT_DELIVERY_DEDUP_SQL),
     (streaming.streaming_phone_traffic_totals, traffic.PHONE_TRAFFIC_TOTALS_SQL),
     (streaming.streaming_word_count, words.WORD_COUNT_SQL),
     (streaming.streaming_max_daily_temperature, weather.MAX_DAILY_TEMPERATURE_SQL),
