@@ -14,9 +14,12 @@ Copies count as one set. In a large group of near copies most sets share their
 prefixes, so comparing all pairs is out of the question. Each prefix n-gram
 first compares its sets with a few leaders, which already connects most of the
 group. What remains are pairs between sets that are still in different
-groups. These are all compared, after a check that cannot lose a link: each set
-has a bit vector of parities, and two vectors never differ in more bits than
-the sets do in n-grams.
+groups. These are all compared.
+
+Before any set is moved for a pair, a check that cannot lose a link passes over
+pairs of unlike sets: each set has a vector of parity bits, and two vectors
+never differ in more bits than the sets do in n-grams. The vector has at least
+as many bits as the set has n-grams; the first check folds it to 512 of them.
 """
 
 from __future__ import annotations
@@ -45,6 +48,7 @@ LEADERS = 12
 _BUCKET_BITS, _FILTER_BITS = 18, 26
 _CODE_BYTES = 6
 _PARITIES = [f"s{i}" for i in range(8)]
+_FOLDED_BYTES = 8 * len(_PARITIES)
 
 
 @dataclass
@@ -96,9 +100,22 @@ def _digest(ranks: np.ndarray) -> int:
     return int(mix(mix(ranks.view(np.uint64)).sum(keepdims=True) + np.uint64(len(ranks)))[0].view(np.int64))
 
 
+def parity_bits(ranks: np.ndarray) -> np.ndarray:
+    """Packed parities of how many n-grams fall on each bit; as many bits as n-grams, up to a power of two, at least 512."""
+    size = max(8 * _FOLDED_BYTES, 1 << (len(ranks) - 1).bit_length())
+    return np.packbits((np.bincount((mix(ranks.view(np.uint64)) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(np.uint8))
+
+
+def fold(bits: np.ndarray, size: int) -> np.ndarray:
+    """The vector that the same set has with ``size`` bytes."""
+    while len(bits) > size:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
 def describe_sets(docs: DataFrame, order: GlobalOrder, doc_id: str, text: str) -> DataFrame:
     """Per row: ``id``, ``n`` (set size), ``node`` (digest of the set, null if empty), its ``prefix``,
-    parity bits, and ``copy`` (hash of the text)."""
+    parity bits folded to 512, all of them in ``bits`` if there are more, and ``copy`` (hash of the text)."""
     shared = docs.sparkSession.sparkContext.broadcast(order)
     id_type = docs.schema[doc_id].dataType
     arrow_id = to_arrow_type(id_type)
@@ -106,20 +123,22 @@ def describe_sets(docs: DataFrame, order: GlobalOrder, doc_id: str, text: str) -
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         o = shared.value
         for batch in batches:
-            size, node, prefix = [0] * len(batch), [None] * len(batch), [None] * len(batch)
+            size, node, prefix, every = [0] * len(batch), [None] * len(batch), [None] * len(batch), [None] * len(batch)
             parity = np.zeros((len(batch), len(_PARITIES)), dtype=np.int64)
             for row, ranks in o.sets(batch.column("text")):
                 n = len(ranks)
                 size[row], node[row] = n, _digest(ranks)
                 prefix[row] = ranks[:n - -(-o.percent * n // 100) + 1]
-                bits = np.bincount((mix(ranks.view(np.uint64)) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-                parity[row] = np.packbits(bits.astype(np.uint8)).view(np.int64)
+                bits = parity_bits(ranks)
+                parity[row] = fold(bits, _FOLDED_BYTES).view(np.int64)
+                every[row] = bits.tobytes() if len(bits) > _FOLDED_BYTES else None
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").cast(arrow_id), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(prefix, pa.list_(pa.int64())),
-                 *[pa.array(parity[:, i]) for i in range(len(_PARITIES))], batch.column("copy")], names=["id", "n", "node", "prefix", *_PARITIES, "copy"])
+                 *[pa.array(parity[:, i]) for i in range(len(_PARITIES))], batch.column("copy"), pa.array(every, pa.binary())],
+                names=["id", "n", "node", "prefix", *_PARITIES, "copy", "bits"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
-    return rows.mapInArrow(describe, f"id {id_type.simpleString()}, n long, node long, prefix array<long>, " + ", ".join(f"{s} long" for s in [*_PARITIES, "copy"]))
+    return rows.mapInArrow(describe, f"id {id_type.simpleString()}, n long, node long, prefix array<long>, " + ", ".join(f"{s} long" for s in [*_PARITIES, "copy"]) + ", bits binary")
 
 
 def cut_sets(docs: DataFrame, order: GlobalOrder, text: str, wanted: DataFrame) -> DataFrame:
@@ -185,6 +204,29 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= percent * F.greatest(n_a, n_b)) & (differing * (100 + percent) <= (100 - percent) * (n_a + n_b))
 
 
+def possible_links(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that the whole parity vectors rule out. Sets of up to 512 n-grams have no more bits than were compared before."""
+    bits = described.where("bits is not null").groupBy("node").agg(F.first("bits").alias("bits"))
+    both = pairs.join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a", "left").join(
+        bits.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b", "left")
+
+    columns = pairs.columns
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            possible = np.ones(len(batch), dtype=bool)
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+                if x.is_valid and y.is_valid:
+                    one, other = (np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in (x, y))
+                    size = min(len(one), len(other))
+                    differing = int(np.bitwise_count(fold(one, size) ^ fold(other, size)).sum())
+                    possible[i] = differing * (100 + percent) <= (100 - percent) * total[i]
+            yield batch.select(columns).filter(pa.array(possible))
+
+    return both.mapInArrow(compare, pairs.schema)
+
+
 def _facts() -> list[Column]:
     """Set sizes and text hashes of the pair ``p`` and ``q``."""
     return [F.col(f"{side}.{fact}").alias(f"{fact}_{end}") for side, end in (("p", "a"), ("q", "b")) for fact in ("n", "copy")]
@@ -219,7 +261,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     led = postings.join(postings.groupBy("rank").agg(chosen.alias("leaders")), "rank").select("node", F.explode("leaders").alias("leader"))
     pairs = led.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = pairs.join(info.alias("p"), F.col("a") == F.col("p.node")).join(info.alias("q"), F.col("b") == F.col("q.node")).where(_may_link("p", "q", percent))
-    pairs = stored(pairs.select("a", "b", *_facts()), "led")
+    pairs = stored(possible_links(pairs.select("a", "b", *_facts()), described, percent), "led")
     links = stored(linked_pairs(pairs, docs, order, text), "led-links")
 
     labels = connected_components(links, "a", "b")
@@ -227,7 +269,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     apart = grouped.groupBy("rank").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("rank")
     rest = grouped.join(apart, "rank").join(info, "node")
     pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent))
-    pairs = stored(pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *_facts()).distinct(), "rest")
+    pairs = pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *_facts()).distinct()
+    pairs = stored(possible_links(pairs, described, percent), "rest")
     more = stored(linked_pairs(pairs, docs, order, text), "rest-links")
     # Groups found so far shrink to stars, so only the new links make further rounds.
     stars = labels.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
