@@ -288,13 +288,18 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near copies, by n-grams of ``words`` words.
+    """``docs`` with one row of each group of near copies, by n-grams of ``words`` words.
 
-    Rows that repeat an id and text are dropped as well. Rows without words
-    stay, and so do rows without an id that have no near copy with one.
+    The smallest ``doc_id`` stays; rows without an id only where none of the
+    group has one. Rows that repeat an id and text are dropped as well. Rows
+    without words stay.
     """
-    groups = similar_groups(docs, doc_id, text, words, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
-    digest = "_text_digest" + "_" * max(map(len, docs.columns))
-    return rows.withColumn(digest, F.xxhash64(text)).dropDuplicates([doc_id, digest]).drop(digest)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    plain = docs.toDF(*names)
+    own, body = F.col(names[docs.columns.index(doc_id)]), F.col(names[docs.columns.index(text)])
+    # A key that no two different documents share, whatever their ids; those without an id come last.
+    plain = plain.withColumn("key", F.struct(own.isNull().alias("unnamed"), own.alias("id"), F.xxhash64(body).alias("digest")))
+    groups = similar_groups(plain.select("key", body.alias("text")), "key", "text", words, percent)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.to_json("doc_id", {"ignoreNullFields": "false"}).alias("row")).distinct()
+    rows = plain.withColumn("row", F.to_json("key", {"ignoreNullFields": "false"})).join(kept, "row", "left_semi")
+    return rows.dropDuplicates(["row"]).select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
