@@ -32,8 +32,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one has; those with no word left go."""
-    edited = drop_repeated_lines(docs, lines_col="_lines", words_col="_words")
-    kept = edited.where((F.col("_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    lines, words = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("lines", "words"))
+    edited = drop_repeated_lines(docs, lines_col=lines, words_col=words)
+    kept = edited.where((F.col(lines) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)
