@@ -9,14 +9,17 @@ chance below one in ten thousand). Every candidate is then verified: the exact
 share of the item's shingles that occur in the document.
 
 Only windows that hold enough shingles of any item get a signature; the others
-could not contain one. Items are taken in blocks of bounded size, and each
+could not contain one. An item may also be spread over a document, with other
+text between its parts. Its own minima then still occur somewhere, so every item
+with a minimum among the document's shingles is verified as well. Items of
+fewer than five words are a single shingle, which is looked up as such. Items are taken in blocks of bounded size, and each
 block is compared with all documents.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +51,23 @@ class ItemIndex:
         self.contained_from = contained_from
         self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
         self.members = [np.searchsorted(self.shingles, s) for s in sets]
+        sizes = [min(int(n), SHINGLE_WORDS) for n in np.diff(first)[kept]]
+        #: Lengths of shingles below five words, and the items that are one such shingle.
+        self.lengths = sorted({n for n in sizes if n < SHINGLE_WORDS})
+        self.short: dict[tuple[int, int], list[int]] = defaultdict(list)
+        #: Items by each shingle that is a minimum of theirs.
+        self.least: dict[int, set[int]] = defaultdict(set)
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
         self.seeds = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
         #: Per size class: shingles a window must share at least, and the items with each minimum.
         self.classes: dict[int, tuple[int, dict[tuple[int, int], list[int]]]] = {}
         for i, s in enumerate(sets):
+            if sizes[i] < SHINGLE_WORDS:
+                self.short[sizes[i], int(self.members[i][0])].append(i)
+                continue
+            for place in np.unique(mix(s[:, None] ^ self.seeds).argmin(axis=0)).tolist():
+                self.least[int(self.members[i][place])].add(i)
             size = 1 << (len(s) - 1).bit_length()
             least, minima = self.classes.get(size, (len(s), defaultdict(list)))
             for key in enumerate(self._minima(s)):
@@ -66,46 +80,53 @@ class ItemIndex:
     def _search(self, shingles: np.ndarray, places: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items in one document; ``places`` and ``found`` say where it has which shingles of the index."""
         held, tested = np.unique(found), set()
+
+        def verified(items: Iterable[int]) -> Iterator[tuple[int, float]]:
+            for item in items:
+                if item not in tested:
+                    tested.add(item)
+                    share = np.isin(self.members[item], held, assume_unique=True).mean()
+                    if share >= self.contained_from:
+                        yield item, float(share)
+
         for size, (least, minima) in self.classes.items():
             blocks, n = np.unique(places // size, return_counts=True)
             counts = dict(zip(blocks.tolist(), n.tolist()))
             for b in sorted({*counts, *(b - 1 for b in counts if b)}):
-                if counts.get(b, 0) + counts.get(b + 1, 0) < self.contained_from * least:
-                    continue
-                for key in enumerate(self._minima(shingles[b * size:(b + 2) * size])):
-                    for item in minima.get(key, ()):
-                        if item not in tested:
-                            tested.add(item)
-                            share = np.isin(self.members[item], held, assume_unique=True).mean()
-                            if share >= self.contained_from:
-                                yield item, float(share)
+                if counts.get(b, 0) + counts.get(b + 1, 0) >= self.contained_from * least:
+                    for key in enumerate(self._minima(shingles[b * size:(b + 2) * size])):
+                        yield from verified(minima.get(key, ()))
+        for shingle in held.tolist():
+            yield from verified(self.least.get(shingle, ()))
+
+    def _hits(self, words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All runs of ``k`` words, and where one of the index starts: its place among all words, its number and its row."""
+        # Runs of all rows at once; those that run into the next row are passed over below.
+        every = shingle_hashes(words, k) if len(words) >= k else np.zeros(0, np.uint64)
+        hits = np.flatnonzero(self.filter[every >> np.uint64(64 - _FILTER_BITS)])
+        index = np.minimum(np.searchsorted(self.shingles, every[hits]), len(self.shingles) - 1)
+        exact = self.shingles[index] == every[hits]
+        hits, index = hits[exact], index[exact]
+        row = np.searchsorted(first, hits, side="right") - 1
+        inside = hits + k <= first[row + 1]
+        return every, hits[inside], index[inside], row[inside]
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, float]]:
         """``(row, item, share)`` for every item that a row's text contains."""
         words, first = word_hashes(pc.utf8_lower(column))
         if not len(words) or not len(self.shingles):
             return
-        # Shingles of all rows at once; those that run into the next row are passed over below.
-        every = shingle_hashes(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else np.zeros(0, np.uint64)
-        hits = np.flatnonzero(self.filter[every >> np.uint64(64 - _FILTER_BITS)])
-        index = np.minimum(np.searchsorted(self.shingles, every[hits]), len(self.shingles) - 1)
-        exact = self.shingles[index] == every[hits]
-        hits, index = hits[exact], index[exact]
-        row = np.searchsorted(first, hits, side="right") - 1
-        inside = hits + SHINGLE_WORDS <= first[row + 1]
-        hits, index, row = hits[inside], index[inside], row[inside]
+        every, hits, index, row = self._hits(words, first, SHINGLE_WORDS)
         rows, begin = np.unique(row, return_index=True)
         for r, a, b in zip(rows.tolist(), begin, [*begin[1:], len(row)]):
             own = every[first[r]:first[r + 1] - SHINGLE_WORDS + 1]
             for item, share in self._search(own, hits[a:b] - first[r], index[a:b]):
                 yield r, item, share
-        n = np.diff(first)
-        for r in np.flatnonzero((n > 0) & (n < SHINGLE_WORDS)).tolist():
-            own = shingle_hashes(words[first[r]:first[r + 1]], SHINGLE_WORDS)
-            at = np.searchsorted(self.shingles, own)
-            if at[0] < len(self.shingles) and self.shingles[at[0]] == own[0]:
-                for item, share in self._search(own, np.zeros(1, np.int64), at):
-                    yield r, item, share
+        for k in self.lengths:
+            _, _, index, row = self._hits(words, first, k)
+            for r, shingle in sorted(set(zip(row.tolist(), index.tolist()))):
+                for item in self.short.get((k, shingle), ()):
+                    yield r, item, 1.0
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str, contained_from: float, block_bytes: int) -> Iterator[ItemIndex]:
@@ -124,8 +145,8 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", keep: tupl
 
     Words are compared without case. An item is contained when at least
     ``contained_from`` of its distinct shingles of five words occur in the
-    document and lie together. Items with fewer words are only found in
-    documents that consist of them. Null and empty texts contain nothing and
+    document, wherever they lie. Items with fewer words are found where all
+    their words follow each other. Null and empty texts contain nothing and
     are contained nowhere.
     """
     kept = [f"k{i}" for i in range(len(keep))]

@@ -223,8 +223,8 @@ def test_items_inside_long_documents(spark):
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for block in (1 << 20, 150):
         got = decontamination.find_items(docs, table, block_bytes=block).collect()
-        assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (8, 7)}
-        assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, table, block_bytes=block).collect()) == [5, 6, 7, 9, 10]
+        assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (8, 7), (9, 7)}
+        assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, table, block_bytes=block).collect()) == [5, 6, 7, 10]
 
 
 # Main text
