@@ -31,19 +31,19 @@ TRAINING_PAGES = 700
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav noscript ol option p pre section select summary table tbody td "
-    "tfoot th thead title tr ul".split())
-#: Tags without content, and tags whose content is no text.
+    "textarea tfoot th thead title tr ul".split())
+#: Tags without content, and tags whose content is no text of the page.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW_TAGS = "script|style|template|noscript|svg|textarea|iframe|object|canvas|math"
+RAW_TAGS = "script|style|template"
 #: An opening tag of the first kind ends an open element of the second: end tags that HTML lets out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"}}
 
+#: Attributes up to the end of a tag. A ``<`` outside quotes means that the tag was never closed.
+_REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TOKEN = re.compile(
-    # A self-closed drawing or formula is empty; names that only begin like these are other elements.
-    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    rf"|<(?P<raw>{RAW_TAGS})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW_TAGS})(?=[\s/>]){_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<attributes>{_REST})>|<[!?][^<>]*+>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[A-Za-z][a-z]+|[A-Z]{2,}")
 

@@ -5,7 +5,8 @@ swaps letters for look-alike digits and signs, repeats letters, and puts signs
 or spaces between them. Every such word becomes a lattice of the characters it
 may stand for, and the Viterbi path through it under a character trigram model,
 counted over all documents, restores the word. Words without any trace of the
-channel have a single path and stay as they are.
+channel have a single path and stay as they are. The channel writes Latin
+letters, so words in other scripts also stay.
 
 Restored texts are scored by their words. Each word, and each of its first
 three to eight characters, has a share of toxic texts among the labelled texts
@@ -30,14 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.byte_counts import sequence_counts
+from linework.llm.labelled import labelled_sample
 from linework.llm.language_id import held_out
 from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 TOXIC_FROM = 0.7
-#: Labelled texts that the word shares are learned from, and words kept; both bound the classifier.
+#: Labelled texts that the word shares are learned from; this bounds the classifier.
 MAX_LABELLED = 60_000
-MAX_WORDS = 200_000
 MIN_CONTEXTS = 5
 #: Log odds of texts without a known word.
 UNKNOWN = -1.0
@@ -63,16 +64,19 @@ _TOUCHED = re.compile(
     rf"|(?:^|{_GAP})(?:{_LETTER}|{_ALIKE})(?:{_GAP}(?:{_LETTER}|{_ALIKE})){{2,}}(?:{_GAP}|$)|({_LETTER})\1\1"
 )
 _DOUBLED = re.compile(r"(.)\1")
+_TRIPLED = re.compile(r"(.)\1\1")
 #: The lattice can leave out repeated characters, so three of them say as much as more.
 _REPEATED = re.compile(r"(.)\1{3,}")
 _WORD = re.compile(rf"{_LETTER}+")
-#: Stretches that are longer, with at most three equal characters in a row, are data, not words.
-LONGEST_DISGUISE = 40
+#: Doubled letters up to which all spellings of a word are compared one by one.
+_FEW_DOUBLED = 4
+_BEYOND_LATIN = re.compile(r"[^\W\d_\x00-\xFF]")
+_LETTERS_ONLY = bytes(b if chr(b).isalpha() else ord(" ") for b in range(256))
 
 
 def _one_byte(text: str) -> bytes:
-    """Lower case in one byte per character; characters beyond Latin-1 count as one."""
-    return text.lower().encode("latin-1", "replace")
+    """Lower case in one byte per character; everything but Latin letters ends a word."""
+    return text.lower().encode("latin-1", "replace").translate(_LETTERS_ONLY)
 
 
 @dataclass
@@ -84,12 +88,11 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text") -> CharacterModel:
-        """Count character triples over all texts; triples seen once in the whole corpus are left out."""
-        rows = sequence_counts(docs, text, 3, _one_byte).where("n > 1").select("key", "n").toPandas()
+        """Count letter triples over all texts. With about 60 Latin letters there are at most a quarter million."""
+        rows = sequence_counts(docs, text, 3, _one_byte).select("key", "n").toPandas()
         counts: dict[str, int] = defaultdict(int)
         for key, n in zip(rows["key"].tolist(), rows["n"].tolist()):
-            # Everything but letters ends a word.
-            seen = "".join(c if c.isalpha() else " " for c in key.to_bytes(3, "big").decode("latin-1"))
+            seen = key.to_bytes(3, "big").decode("latin-1").replace("\0", " ")
             for i in range(3):
                 counts[seen[i:]] += n
         totals: dict[str, int] = defaultdict(int)
@@ -97,6 +100,12 @@ class CharacterModel:
             totals[seen[:-1] + "\0" * (len(seen) == 1)] += n
         return cls({s: -math.log2(n / totals[s[:-1] + "\0" * (len(s) == 1)]) for s, n in counts.items()})
 
+    def spelling(self, word: str) -> float:
+        """Cost of a whole word of letters."""
+        whole = f"  {word} "
+        found = [self.costs.get(whole[i:i + 3]) for i in range(len(word) + 1)]
+        return sum(found) if None not in found else sum(self.cost(*whole[i:i + 3]) for i in range(len(word) + 1))
+
     def cost(self, a: str, b: str, c: str) -> float:
         found = self.costs.get(a + b + c)
         if found is None:
@@ -104,6 +113,19 @@ class CharacterModel:
         return found
 
 
+def undouble(word: str, model: CharacterModel, single: float = 6.0) -> str:
+    """The likeliest spelling of a lower-case word without other traces of the channel, whose doubled letters may stand for one."""
+    places = [m.end() - 1 for m in _DOUBLED.finditer(word)]
+    if len(places) > _FEW_DOUBLED or _TRIPLED.search(word):
+        return restore(_REPEATED.sub(r"\1\1\1", word), model, single=single)
+    best = model.spelling(word), word
+    for dropped in range(1, 1 << len(places)):
+        out = [p for i, p in enumerate(places) if dropped >> i & 1]
+        shorter = "".join([word[a:b] for a, b in zip([0, *(p + 1 for p in out)], [*out, len(word)])])
+        best = min(best, (model.spelling(shorter) + single * len(out), shorter))
+    return best[1]
+
+
 def restore(seen: str, model: CharacterModel, swap: float = 2.0, drop: float = 1.0, lose: float = 16.0, single: float = 6.0) -> str:
     """The likeliest plain word behind ``seen``: Viterbi over the lattice of what each character may stand for.
 
@@ -113,28 +135,37 @@ def restore(seen: str, model: CharacterModel, swap: float = 2.0, drop: float = 1
     doubled letter once, which is dear since plain words have such letters too.
     """
     seen = seen.lower()
-    paths: dict[str, tuple[float, str]] = {"  ": (0.0, "")}
+    # Each path ends in a link to the one before, so long stretches take time in proportion to their length.
+    paths: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
+    last_letter = max((i for i, c in enumerate(seen) if c.isalpha()), default=-1)
     for i, c in enumerate(seen):
         letter = c.isalpha()
         options = [(c, 0.0)] if letter else [(x, swap) for x in LOOKALIKES.get(c, "")]
-        reached: dict[str, tuple[float, str]] = {}
+        reached: dict[str, tuple[float, tuple | None]] = {}
 
-        def step(state: str, cost: float, text: str) -> None:
+        def step(state: str, cost: float, path: tuple | None) -> None:
             if state not in reached or cost < reached[state][0]:
-                reached[state] = cost, text
+                reached[state] = cost, path
 
-        for state, (cost, text) in paths.items():
+        for state, (cost, path) in paths.items():
             for x, price in options:
-                step(state[1] + x, cost + price + model.cost(state[0], state[1], x), text + x)
+                step(state[1] + x, cost + price + model.cost(state[0], state[1], x), (x, path))
             if not letter:
                 # Signs between and after letters were put there; a look-alike before a letter rather is one.
-                inner = c in LOOKALIKES and (c.isdigit() or any(x.isalpha() for x in seen[i + 1:]))
-                step(state, cost + (lose if inner else drop), text)
-            elif i and seen[i - 1] == c and text.endswith(c):
-                step(state, cost + (drop if c * 3 in seen[max(i - 2, 0):i + 2] else single), text)
+                inner = c in LOOKALIKES and (c.isdigit() or i < last_letter)
+                step(state, cost + (lose if inner else drop), path)
+            elif i and seen[i - 1] == c and path and path[0] == c:
+                step(state, cost + (drop if c * 3 in seen[max(i - 2, 0):i + 2] else single), path)
         paths = reached
-    end = min(paths.items(), key=lambda p: (p[1][0] + model.cost(p[0][0], p[0][1], " "), p[1][1]))
-    return end[1][1].strip()
+
+    def spelled(path: tuple | None) -> str:
+        out = []
+        while path:
+            out.append(path[0])
+            path = path[1]
+        return "".join(reversed(out))
+
+    return min((cost + model.cost(state[0], state[1], " "), spelled(path)) for state, (cost, path) in paths.items())[1].strip()
 
 
 class _Plain(dict):
@@ -143,15 +174,32 @@ class _Plain(dict):
     def __init__(self, model: CharacterModel):
         super().__init__()
         self.model = model
+        self.words: dict[str, str] = {}
+
+    def _undoubled(self, word: str) -> str:
+        found = self.words.get(word)
+        if found is None:
+            found = self.words[word] = undouble(word, self.model)
+        return found
 
     def __missing__(self, seen: str) -> list[str]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        core = _REPEATED.sub(r"\1\1\1", seen.strip(".,;:?\"'()[]{}"))
-        if len(core) <= LONGEST_DISGUISE and _TOUCHED.search(core):
+            self.words.clear()
+        core = seen.strip(".,;:?\"'()[]{}")
+        if core.isalpha() and (core.isascii() or not _BEYOND_LATIN.search(core)):
+            # Most stretches are plain words and need no further look.
+            word = core.lower()
+            found = [self._undoubled(word) if _DOUBLED.search(word) else word]
+            self[seen] = found
+            return found
+        core = _REPEATED.sub(r"\1\1\1", core)
+        if _BEYOND_LATIN.search(core):
+            found = _WORD.findall(core.lower())
+        elif _TOUCHED.search(core):
             found = _WORD.findall(restore(core, self.model))
         else:
-            found = [restore(w, self.model) if len(w) <= LONGEST_DISGUISE and _DOUBLED.search(w) else w for w in _WORD.findall(core.lower())]
+            found = [self._undoubled(w) if _DOUBLED.search(w) else w for w in _WORD.findall(core.lower())]
         self[seen] = found
         return found
 
@@ -203,7 +251,7 @@ class _Odds(dict):
 
 
 def fit_toxicity(labelled: DataFrame, characters: CharacterModel, text: str = "text", label: str = "toxic",
-                 max_labelled: int = MAX_LABELLED, max_words: int = MAX_WORDS) -> ToxicityModel:
+                 max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn word shares, then a logistic curve from a text's strongest word to its label.
 
     About ``max_labelled`` texts at most, chosen by a hash of the text, are
@@ -235,7 +283,7 @@ def fit_toxicity(labelled: DataFrame, characters: CharacterModel, text: str = "t
     toxic = (
         rows.where("label = 1").select("text").mapInPandas(contexts, "stem string, before int").distinct()
         .groupBy("stem").agg(F.count(F.lit(1)).alias("toxic")).where(F.col("toxic") >= MIN_CONTEXTS)
-        .orderBy(F.desc("toxic"), "stem").limit(max_words).toPandas()
+        .toPandas()
     )
     wanted = spark.sparkContext.broadcast(frozenset(toxic["stem"]))
 
@@ -309,8 +357,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, learning labels only from the two thirds that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    learned = docs.where(~held_out(parts=3, part=1)).select("doc_id", "text").join(labels, "doc_id")
-    model = fit_toxicity(learned, CharacterModel.fit(docs))
+    labels = read_table(spark, data_dir, "labels").where(~held_out(parts=3, part=1))
+    model = fit_toxicity(labelled_sample(docs, labels, "toxic", MAX_LABELLED), CharacterModel.fit(docs), label="label")
     scored = score_toxicity(docs.withColumn("held_out", held_out(parts=3, part=1)), model, keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
