@@ -45,7 +45,7 @@ FRAGMENTS = 4
 #: Leaders that the sets of each prefix n-gram are compared with before the remaining pairs are.
 LEADERS = 12
 #: Numbers of counters for n-gram frequencies, and of bits to recognise sets with candidates; both only save work.
-_BUCKET_BITS, _FILTER_BITS = 18, 26
+_BUCKET_BITS, _FILTER_BITS = 19, 26
 _CODE_BYTES = 6
 _PARITIES = [f"s{i}" for i in range(8)]
 _FOLDED_BYTES = 8 * len(_PARITIES)
@@ -76,8 +76,9 @@ class GlobalOrder:
         rows = docs.select(text).where(F.col(text).isNotNull()).mapInArrow(buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
         counts = np.zeros(1 << _BUCKET_BITS)
         counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+        # Rare n-grams fill all buckets about equally. What a bucket has beyond the spread to expect belongs to a frequent one.
         usual = max(1.0, float(np.median(counts)))
-        classes = np.clip(2 * np.log2(np.maximum(counts, 1) / usual), 0, 63).astype(np.int64)
+        classes = np.clip(2 * np.log2(np.maximum(counts - usual, 1) / np.sqrt(usual)) - 2, 0, 63).astype(np.int64)
         order = np.lexsort((np.arange(len(counts)), classes))
         reached = np.searchsorted(np.cumsum(counts[order]), counts.sum() * np.arange(1, fragments) / fragments)
         edge = order[np.minimum(reached, len(order) - 1)]
@@ -204,6 +205,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= percent * F.greatest(n_a, n_b)) & (differing * (100 + percent) <= (100 - percent) * (n_a + n_b))
 
 
+def _early_enough(a: str, b: str, percent: int) -> Column:
+    """Whether the shared n-gram can be the first that linked sets have in common: enough others must follow it in both."""
+    common = F.ceil(percent * (F.col(f"{a}.n") + F.col(f"{b}.n")) / (100 + percent))
+    return (F.col(f"{a}.n") - F.col(f"{a}.at") >= common) & (F.col(f"{b}.n") - F.col(f"{b}.at") >= common)
+
+
 def possible_links(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those that the whole parity vectors rule out. Sets of up to 512 n-grams have no more bits than were compared before."""
     bits = described.where("bits is not null").groupBy("node").agg(F.first("bits").alias("bits"))
@@ -250,7 +257,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     order = GlobalOrder.count(docs, text, words, percent, fragments)
     described = stored(describe_sets(docs, order, doc_id, text), "sets")
-    entries = described.where("node is not null").select(F.explode("prefix").alias("rank"), "node")
+    entries = described.where("node is not null").select(F.posexplode("prefix").alias("at", "rank"), "node")
     shared = entries.groupBy("rank").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("rank")
     postings = stored(entries.join(shared, "rank").distinct(), "postings")
     # One text stands for all that have the same set; the smallest hash, so that every use of this plan picks the same.
@@ -268,7 +275,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     grouped = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = grouped.groupBy("rank").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("rank")
     rest = grouped.join(apart, "rank").join(info, "node")
-    pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent))
+    pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.rank") == F.col("q.rank")) & (F.col("p.component") < F.col("q.component"))
+                                   & _may_link("p", "q", percent) & _early_enough("p", "q", percent))
     pairs = pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *_facts()).distinct()
     pairs = stored(possible_links(pairs, described, percent), "rest")
     more = stored(linked_pairs(pairs, docs, order, text), "rest-links")

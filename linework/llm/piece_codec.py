@@ -201,6 +201,8 @@ def with_pieces(docs: DataFrame, model_path: str, text: str = "text", keep: tupl
                 if with_ids:
                     out["ids"] = [np.array(f, dtype=np.int32) for f in found]
                 yield pd.DataFrame(out | {"n_tokens": list(map(len, found)), "ids_sha256": ids, "decoded_sha256": decoded})
+        # The worker lives on, and other jobs need the memory.
+        codec.words.clear()
 
     found = rows.mapInPandas(encode, schema)
     return found.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)],

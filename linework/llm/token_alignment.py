@@ -249,7 +249,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, text: s
     overlapping pairs. ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``, or is
     the SHA-256 of that with ``digest``. ``pairs`` holds each linked id pair
     once, as ``a * (size of the second vocabulary) + b``, and ``times`` how often it is linked.
-    Null and empty texts, and texts whose tokens do not give back the text
+    Both files must lie at the same paths on every worker. Null and empty texts, and texts whose tokens do not give back the text
     after a space byte for byte, have no tokens: zeros, empty text, empty lists.
     """
     kept = [f"k{i}" for i in range(len(keep))]
