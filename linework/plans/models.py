@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions import integer_of
+from linework.session import cut_lineage
 from linework.sources.flights import flight_line, flight_records
 from linework.sources.tables import read_table
 
@@ -52,14 +53,21 @@ def scheduled_flights(records: DataFrame) -> DataFrame:
 
 def train_cancellation_model(flights: DataFrame, reg_param: float = 0.01, max_iter: int = 300,
                              num_features: int = 1 << 18) -> PipelineModel:
-    """Fit the pipeline on the training part of the scheduled flights."""
-    train = scheduled_flights(flight_records(flights)).filter(~F.col("held_out"))
+    """Fit the pipeline on the training part of the scheduled flights.
+
+    Flights alike in every feature and in their outcome are counted first. The
+    fit weighs each combination by its flights, which has the same optimum.
+    """
+    train = cut_lineage(
+        scheduled_flights(flight_records(flights)).filter(~F.col("held_out"))
+        .groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("flights"))
+    )
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=num_features,
                            categoricalCols=list(FEATURES))
     # Indicators are left unscaled: standardising would divide rare ones by a
     # tiny deviation and let single routes dominate the fit.
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
-                            standardization=False)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="flights", regParam=reg_param,
+                            maxIter=max_iter, standardization=False)
     model = Pipeline(stages=[hasher, lr]).fit(train)
     if model.stages[-1].summary.totalIterations >= max_iter:
         warnings.warn(f"the cancellation model has not converged after {max_iter} iterations", stacklevel=2)
