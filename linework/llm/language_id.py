@@ -84,18 +84,23 @@ class LanguageModel:
             key = raw[at:end].astype(np.uint32)
             known = np.ones(end - at, dtype=bool)
             for back in range(1, ORDER + 1):
-                place = np.arange(at - back, end - back)
-                known &= ~row_start[place + 1] & (place >= 0)
-                key |= np.where(known, raw[np.maximum(place, 0)], 0).astype(np.uint32) << np.uint32(8 * back)
+                # Bytes before the slice's first one count as well; there are none before the buffer.
+                lead, stop = max(back - at, 0), max(end - back, 0)
+                known[:lead] = False
+                known[lead:] &= ~row_start[at + lead - back + 1:stop + 1]
+                key[lead:] |= np.where(known[lead:], raw[at + lead - back:stop], 0).astype(np.uint32) << np.uint32(8 * back)
             which, keys = pd.factorize(key)
             order = np.argsort(keys)
-            bits = np.empty((len(keys), len(self.languages)), dtype=np.float32)
-            bits[order] = self.byte_bits(keys[order])
+            bits = np.empty((len(self.languages), len(keys)), dtype=np.float32)
+            bits[:, order] = self.byte_bits(keys[order]).T
             first = np.searchsorted(offsets, at, side="right") - 1
             last = np.searchsorted(offsets, end, side="left")
             rows = np.arange(first, last)
             rows = rows[offsets[rows] < offsets[rows + 1]]
-            total[rows] += np.add.reduceat(bits[which], np.maximum(offsets[rows], at) - at, axis=0, dtype=np.float64)
+            starts = np.maximum(offsets[rows], at) - at
+            # One language at a time, since a number per byte and language would take far more than the text.
+            for i, costs in enumerate(bits):
+                total[rows, i] += np.add.reduceat(costs[which], starts, dtype=np.float64)
         return total
 
 
