@@ -175,6 +175,16 @@ def test_generated_sort_writes_files_in_range_order(spark, tmp_dir):
     assert merged == sorted(merged) and len(merged) == 900
 
 
+def test_sorted_files_are_read_in_order_without_another_sort(spark, tmp_dir):
+    lines = spark.createDataFrame([("a", str(i)) for i in range(40)], "file_name string, value string")
+    source, out = os.path.join(tmp_dir, "in 1"), os.path.join(tmp_dir, "out 1")
+    numbers.time_generated_sort(lines, source, out, copies=50, compression="gzip")
+    read = numbers.read_in_range_order(spark, out)
+    values = [int(r[0]) for r in read.collect()]
+    assert values == sorted(r[0] for r in numbers.multiplied_numbers(lines, copies=50).collect())
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flight_text_files_are_accounted_for(spark, tmp_dir):
     record = ["2004", "1", "5", *["1"] * 26]
     texts = {
