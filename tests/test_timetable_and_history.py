@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linework.operators.cooccurrence import pair_counts
 from linework.plans import deliveries, flight_history, numbers, reconciliation, search_index, timetable
 from linework.plans.flights import flight_delivery_dedup_of
-from linework.sources.flights import FLIGHT_FIELDS, flight_records
+from linework.sources.flights import FLIGHT_FIELDS, flight_records, record_digest
 from linework.streaming import silences
 
 
@@ -215,3 +215,10 @@ def test_earliest_arrival_changes_planes_only_with_time_to_spare(spark):
                                  flight_history.delay_totals_by_level_of, flight_history.route_delay_shifts_of, flight_history.field_profile])
 def test_jobs_on_an_empty_table(spark, job):
     assert job(flight_rows(spark, [{}]).limit(0)).count() == 0
+
+
+def test_records_that_differ_only_in_where_text_stands_are_different(spark):
+    base = {"origin": "A", "dest": "B", "crs_dep_time": "800", "crs_arr_time": "900"}
+    rows = [base | {"cancellation_code": c, "carrier_delay": d} for c, d in (("x", ""), ("", "x"), (None, "x"), ("x", None), ("x", ""))]
+    digests = [bytes(r[0]) for r in flight_rows(spark, rows).select(record_digest()).collect()]
+    assert len(set(digests)) == 4 and {len(d) for d in digests} == {16}
