@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions import INTEGER_TEXT, date_from_parts, integer_of
-from linework.session import scratch_path
+from linework.session import cut_lineage, scratch_path
 from linework.sources.flights import FLIGHT_FIELDS, HEADER_YEAR
 from linework.sources.tables import read_table
 
@@ -54,7 +54,8 @@ def load_flight_files(lines: DataFrame, output_path: str, quarantine_path: str)
     and any difference between them is an error.
     """
     spark = lines.sparkSession
-    placed = judged_lines(lines)
+    # Kept once: cutting and judging a line costs far more than reading the outcome, which is needed four times.
+    placed = cut_lineage(judged_lines(lines))
     placed.where("rejected is not null").select("source_file", "line", F.col("rejected").alias("reason")).write.parquet(quarantine_path)
     records = placed.where("fields is not null and rejected is null")
     first = records.groupBy("fields", "flight_date").agg(F.min("source_file").alias("source_file"))
