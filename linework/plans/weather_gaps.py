@@ -43,21 +43,24 @@ def temperature_gap_fill_of(weather: DataFrame) -> DataFrame:
 
     Both neighbours come from windows that hold one year of a station. Years
     without a reading on one side take the nearest from a table with one row
-    per station and year.
+    per station and year. Later neighbours are found in descending order: a
+    frame that grows takes each row once, one that shrinks starts again at
+    every row.
     """
     observed = with_observation_fields(weather.select("line").distinct()).select("station", "obs_time", usable_tenths(F.col("line")).alias("tenths"))
     minutes = observed.groupBy("station", "obs_time").agg(F.avg("tenths").alias("value")).withColumn("year", F.year("obs_time"))
     minutes = minutes.withColumn("known", F.expr("if(value is null, null, struct(obs_time, value))"))
     years = minutes.groupBy("station", "year").agg(F.min("known").alias("first"), F.max("known").alias("last"))
     years = years.select(
-        "station", "year",
+        F.col("station").alias("place"), F.col("year").alias("in_year"),
         F.expr("max(last) over (partition by station order by year rows between unbounded preceding and 1 preceding)").alias("before"),
-        F.expr("min(first) over (partition by station order by year rows between 1 following and unbounded following)").alias("after"))
+        F.expr("min(first) over (partition by station order by year desc rows between unbounded preceding and 1 preceding)").alias("after"))
     placed = minutes.select(
         "station", "year", "obs_time", "value",
         F.expr("last(known, true) over (partition by station, year order by obs_time rows between unbounded preceding and 1 preceding)").alias("prev"),
-        F.expr("first(known, true) over (partition by station, year order by obs_time rows between 1 following and unbounded following)").alias("next"))
-    gaps = placed.where("value is null").join(years, ["station", "year"]).withColumns({"prev": F.coalesce("prev", "before"), "next": F.coalesce("next", "after")})
+        F.expr("last(known, true) over (partition by station, year order by obs_time desc rows between unbounded preceding and 1 preceding)").alias("next"))
+    # A plain equality would add null checks to one side only, and the lines would be parsed and shuffled once for each side.
+    gaps = placed.where("value is null").join(years, F.expr("station <=> place and year <=> in_year")).withColumns({"prev": F.coalesce("prev", "before"), "next": F.coalesce("next", "after")})
     seconds = [F.unix_seconds(F.col(c).cast("timestamp")) for c in ("obs_time", "prev.obs_time", "next.obs_time")]
     part = (seconds[0] - seconds[1]) / (seconds[2] - seconds[1])
     estimate = F.col("prev.value") + (F.col("next.value") - F.col("prev.value")) * part

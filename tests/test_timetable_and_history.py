@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.operators.cooccurrence import pair_counts
-from linework.plans import deliveries, flight_history, numbers, reconciliation, search_index, timetable
+from linework.plans import deliveries, flight_history, numbers, reconciliation, search_index, timetable, weather_gaps
 from linework.plans.flights import flight_delivery_dedup_of
 from linework.sources.flights import FLIGHT_FIELDS, flight_records, record_digest
 from linework.streaming import silences
@@ -110,6 +110,22 @@ def weather_line(station: str, time: datetime.datetime) -> str:
     return f"0000{station:>6}99999{time:%Y%m%d%H%M}".ljust(110, "0")
 
 
+def test_gaps_of_a_station_with_very_many_readings(spark):
+    """Made-up readings every minute for months: work per reading must not grow with their number."""
+    start, minutes = datetime.datetime(2004, 1, 1), 200_000
+    line = F.concat(F.lit("0000" + "1" * 6 + "9" * 5), F.date_format(F.timestamp_seconds(F.unix_timestamp(F.lit(start)) + F.col("id") * 60), "yyyyMMddHHmm"),
+                    F.lit("0" * 60), F.when(F.col("id") % 1000 == 1, "+9999").otherwise(F.format_string("+%04d", F.col("id") % 7)), F.lit("1" * 13))
+    gaps = weather_gaps.temperature_gap_fill_of(spark.range(minutes).select(line.alias("line")))
+    assert "unboundedfollowing" not in gaps._jdf.queryExecution().toString().lower()
+    minute = datetime.timedelta(minutes=1)
+    found = gaps.collect()
+    assert {r.obs_time for r in found} == {start + minute * i for i in range(1, minutes, 1000)}
+    for r in found:
+        at = (r.obs_time - start) // minute
+        assert (r.prev_obs, r.next_obs) == (r.obs_time - minute, r.obs_time + minute)
+        assert r.estimate_c == pytest.approx(((at - 1) % 7 + (at + 1) % 7) / 20)
+
+
 def plain_silences(seen):
     latest = max(t for _, t in seen)
     for station in {s for s, _ in seen}:
