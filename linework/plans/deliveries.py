@@ -29,6 +29,8 @@ from linework.sources.tables import read_table
 
 #: Where records without a usable year and month go.
 OTHER = "other"
+#: Tasks that share a month's records in a merge, and so the most files that it writes for a month.
+PARTS_OF_MONTH = 16
 
 
 def record_month() -> Column:
@@ -80,12 +82,12 @@ def merge_into_table(rows: DataFrame, table_path: str) -> int:
     fresh = flight_records(rows).join(applied, "source_file", "left_anti")
     touched = [r["month"] for r in fresh.select(record_month().alias("month")).distinct().collect()]
     existing = _read_months(spark, table_path, {m: runs[m] for m in touched if m in runs})
-    merged, _ = merge_deliveries(existing, applied, rows)
+    part = F.pmod(F.xxhash64(*FLIGHT_FIELDS), F.lit(PARTS_OF_MONTH))
+    merged, _ = merge_deliveries(existing, applied, rows, {"record_month": record_month(), "part": part})
     # The letter keeps the id from being read as a number.
     run = f"r{uuid.uuid4().hex}"
     if touched:
-        merged.withColumn("record_month", record_month()).hint("rebalance", "record_month").write.partitionBy("record_month").parquet(
-            f"{table_path}/records/run={run}")
+        merged.drop("part").write.partitionBy("record_month").parquet(f"{table_path}/records/run={run}")
     fresh.select("source_file").distinct().write.parquet(f"{table_path}/files/run={run}")
     version = 0 if version is None else version + 1
     commit = [(version, None, run), *[(version, m, r) for m, r in (runs | dict.fromkeys(touched, run)).items()]]

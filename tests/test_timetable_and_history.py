@@ -8,6 +8,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.cooccurrence import pair_counts
 from linework.plans import deliveries, flight_history, numbers, reconciliation, search_index, timetable, weather_gaps
-from linework.plans.flights import flight_delivery_dedup_of
+from linework.plans.flights import delivery_groups, flight_delivery_dedup_of, merge_deliveries
 from linework.sources.flights import FLIGHT_FIELDS, flight_records, record_digest
 from linework.streaming import silences
 
@@ -106,6 +107,19 @@ def test_merge_rewrites_only_touched_months_and_resumes(spark, tmp_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+@pytest.mark.parametrize("options", [{}, {"dealt_by": {"origin_given": "origin is not null"}}])
+def test_merge_moves_records_once(spark, options):
+    options = {k: {name: F.expr(c) for name, c in v.items()} for k, v in options.items()}
+    first = flight_rows(spark, [{"month": "1", "source_file": "ontime_2004_1_0.csv"}])
+    groups = delivery_groups(first)
+    stored = spark.createDataFrame(groups.collect(), groups.schema)
+    new = flight_rows(spark, [{"month": m, "source_file": "ontime_2004_2_0.csv"} for m in ("1", "2", "2")])
+    merged, _ = merge_deliveries(stored, first.select("source_file"), new, **options)
+    # Rows may also move once by file, to leave out files merged before.
+    assert len(re.findall(r"Exchange hashpartitioning\((?!source_file)", merged._jdf.queryExecution().executedPlan().toString())) == 1
+    assert {(r.month, r.deliveries, r.first_file) for r in merged.collect()} == {("1", 2, "ontime_2004_1_0.csv"), ("2", 2, "ontime_2004_2_0.csv")}
+
+
 def weather_line(station: str, time: datetime.datetime) -> str:
     return f"0000{station:>6}99999{time:%Y%m%d%H%M}".ljust(110, "0")
 
