@@ -237,11 +237,14 @@ class _Odds(dict):
     def __init__(self, odds: dict[str, float], characters: CharacterModel):
         super().__init__()
         self.odds, self.plain = odds, _Plain(characters)
+        # All stems of a word start like the word itself, and few words start like a known stem.
+        self.starts = {s[:3] for s in odds}
 
     def __missing__(self, seen: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[seen] = found = max([self.odds.get(s, UNKNOWN) for w in self.plain[seen] for s in stems(w)], default=UNKNOWN)
+        likely = [w for w in self.plain[seen] if (w + " ")[:3] in self.starts]
+        self[seen] = found = max([self.odds.get(s, UNKNOWN) for w in likely for s in stems(w)], default=UNKNOWN)
         return found
 
     def strongest(self, text: str) -> float:

@@ -92,3 +92,23 @@ def test_a_megabyte_of_unclosed_tags_takes_seconds(piece):
     started = time.monotonic()
     main_text.leaf_blocks(piece * (1_000_000 // len(piece)))
     assert time.monotonic() - started < 10
+
+
+def test_only_words_that_start_like_a_known_stem_are_looked_up(characters):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    # Made-up log odds: a whole word, a short one and a stem.
+    odds = {"moron ": 3.0, "a ": 1.0, "sil": 2.0}
+    pick = random.Random(5)
+    words = ["moron", "m0r0n", "morons", "a", "as", "silly", "s1lly", "sill", "si", *["".join(pick.choices("amorsil", k=pick.randint(1, 9))) for _ in range(300)]]
+    scored, plain = toxicity._Odds(odds, characters), toxicity._Plain(characters)
+    for word in words:
+        assert scored[word] == max([odds.get(s, toxicity.UNKNOWN) for w in plain[word] for s in toxicity.stems(w)], default=toxicity.UNKNOWN)
+    scored = toxicity._Odds(Counted(odds), characters)
+    assert scored.strongest("the tall hill looks small") == toxicity.UNKNOWN
+    assert scored.odds.asked == 0
